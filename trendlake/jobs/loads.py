@@ -181,6 +181,16 @@ def scan_warehouse_table(spark: SparkSession, tables_dir: str, table: str = "vid
     return job.stores.warehouse.read(table)
 
 
+def process_run_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Execute the scheduler's stage requests in order, retries and manual replays included.
+
+    Starts from an empty lake and warehouse; one outcome row per request
+    (done, failed with the error, or rejected for an invalid date).
+    """
+    job = JobContext(spark, tables_dir, "requests")
+    return RUN.process_requests(spark, job.landing, job.stores, job.tables.run_requests())
+
+
 def replay_old_run(spark: SparkSession, tables_dir: str, run_date: str = "2025-08-06") -> DataFrame:
     """Replay an old run's comment refine after the backfill: comments that move back to it.
 

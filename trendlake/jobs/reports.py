@@ -107,6 +107,13 @@ def new_entries_per_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SN.new_entries_per_run(_series(t), run_dates)
 
 
+def chart_exits_per_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run and region, videos that dropped out of the chart since the run before."""
+    t = _tables(spark, tables_dir)
+    run_dates = t.video_charts().select(C.run_date("file_path").alias("run_date"))
+    return SN.chart_exits_per_run(_series(t), run_dates)
+
+
 def category_mix_per_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run and region, charted videos per category id."""
     return SN.category_mix_per_region(FL.flatten_videos(_tables(spark, tables_dir).video_charts()))

@@ -1,8 +1,9 @@
 """Streaming jobs: replay the landing history as files arriving in waves, refining as they land.
 
-Each job lands the landed tables' files as envelopes in landing-time order,
-cut into ``waves`` by equal spans of landing time, and after each wave brings
-its streaming query up to date (trigger ``availableNow``).  Every wave is a
+Each job writes the landed rows of its feed into an incoming folder in
+landing-time order, cut into ``waves`` by equal spans of landing time (every
+landed file goes whole into one wave), and after each wave brings its
+streaming query up to date (trigger ``availableNow``).  Every wave is a
 restart of the query from its checkpoint, so the result also shows that a
 restarted stream processes each file exactly once.
 """
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 from trendlake import session
 from trendlake.operators.flatten import DEFAULT_CLOCK
 from trendlake.plans.store import LakeStore
-from trendlake.sources import envelopes as EV
 from trendlake.sources.landed import LandedTables
 from trendlake.streaming import counts as SC
 from trendlake.streaming import refine as SR
@@ -30,57 +30,58 @@ def arrival_waves(items: DataFrame, waves: int) -> DataFrame:
     return items.join(per_file.select("file_path", wave.alias("wave")), "file_path")
 
 
-def _replay(items: DataFrame, fields, waves: int, landing_root: str, step) -> None:
-    """Land the files wave by wave, bringing the stream up to date after each."""
+def _replay(items: DataFrame, waves: int, incoming: str, step) -> None:
+    """Write the landed rows wave by wave, bringing the stream up to date after each."""
     tagged = arrival_waves(items, waves).persist()
     try:
         for wave in range(waves):
-            EV.land_envelopes(tagged.where(F.col("wave") == wave), landing_root, fields)
+            # All rows of one landed file go to one Parquet file, so a micro-batch never holds half a file.
+            wave_rows = tagged.where(F.col("wave") == wave).drop("wave").repartition("file_path")
+            wave_rows.write.mode("errorifexists").parquet(f"{incoming}/{wave}")
             step()
     finally:
         tagged.unpersist()
 
 
-def stream_refine_charts(spark: SparkSession, tables_dir: str, waves: int = 4, files_per_batch: int = 200) -> DataFrame:
+def stream_refine_charts(spark: SparkSession, tables_dir: str, waves: int = 4, files_per_batch: int = 4) -> DataFrame:
     """The lake video table after streaming every chart file into it."""
     session.prepare(spark)
     root = session.new_work_dir(spark, "stream-charts")
-    landing_root, lake = f"{root}/landing", LakeStore(spark, f"{root}/lake")
+    lake = LakeStore(spark, f"{root}/lake")
     charts = LandedTables(spark, tables_dir).video_charts()
 
     def step():
-        stream = SR.envelope_stream(spark, landing_root, "raw/*/*/videos.json", "video", files_per_batch)
-        SR.run_available(stream, SR.charts_batch_writer(lake, landing_root, DEFAULT_CLOCK), f"{root}/checkpoints/charts")
+        stream = SR.item_stream(spark, f"{root}/incoming/*", charts.schema, files_per_batch)
+        SR.run_available(stream, SR.charts_batch_writer(lake, clock=DEFAULT_CLOCK), f"{root}/checkpoints/charts")
 
-    _replay(charts, EV.CHART_FIELDS, waves, landing_root, step)
+    _replay(charts, waves, f"{root}/incoming", step)
     return lake.read("videos")
 
 
-def stream_refine_comments(spark: SparkSession, tables_dir: str, waves: int = 4, files_per_batch: int = 2000) -> DataFrame:
+def stream_refine_comments(spark: SparkSession, tables_dir: str, waves: int = 4, files_per_batch: int = 4) -> DataFrame:
     """The lake comment table after streaming every comment file into it."""
     session.prepare(spark)
     root = session.new_work_dir(spark, "stream-comments")
-    landing_root, lake = f"{root}/landing", LakeStore(spark, f"{root}/lake")
+    lake = LakeStore(spark, f"{root}/lake")
     comments = LandedTables(spark, tables_dir).comment_threads()
 
     def step():
-        stream = SR.envelope_stream(spark, landing_root, "raw/*/*/comments_*.json", "comment", files_per_batch)
-        SR.run_available(stream, SR.comments_batch_writer(lake, landing_root, DEFAULT_CLOCK), f"{root}/checkpoints/comments")
+        stream = SR.item_stream(spark, f"{root}/incoming/*", comments.schema, files_per_batch)
+        SR.run_available(stream, SR.comments_batch_writer(lake, clock=DEFAULT_CLOCK), f"{root}/checkpoints/comments")
 
-    _replay(comments, EV.COMMENT_FIELDS, waves, landing_root, step)
+    _replay(comments, waves, f"{root}/incoming", step)
     return lake.read("comments")
 
 
-def stream_chart_entry_counts(spark: SparkSession, tables_dir: str, waves: int = 4, files_per_batch: int = 200) -> DataFrame:
+def stream_chart_entry_counts(spark: SparkSession, tables_dir: str, waves: int = 4, files_per_batch: int = 4) -> DataFrame:
     """Entries and distinct videos per run and region, kept up to date as chart files stream in."""
     session.prepare(spark)
     root = session.new_work_dir(spark, "stream-counts")
-    landing_root = f"{root}/landing"
     charts = LandedTables(spark, tables_dir).video_charts()
 
     def step():
-        files = SR.envelope_stream(spark, landing_root, "raw/*/*/videos.json", "video", files_per_batch)
-        SC.run_counts(SC.chart_keys(files, landing_root), f"{root}/counts", f"{root}/checkpoints")
+        items = SR.item_stream(spark, f"{root}/incoming/*", charts.schema, files_per_batch)
+        SC.run_counts(SC.chart_keys(items), f"{root}/counts", f"{root}/checkpoints")
 
-    _replay(charts, EV.CHART_FIELDS, waves, landing_root, step)
+    _replay(charts, waves, f"{root}/incoming", step)
     return SC.read_counts(spark, f"{root}/counts")

@@ -142,6 +142,27 @@ def new_entries_per_run(series: DataFrame, run_dates: DataFrame) -> DataFrame:
     )
 
 
+def chart_exits_per_run(series: DataFrame, run_dates: DataFrame) -> DataFrame:
+    """Per run and region, videos charted there at the run before but not at this run.
+
+    The counterpart of :func:`new_entries_per_run`: a video exits at the run
+    following its last snapshot of a stay.  Regions with no exit give no row.
+    """
+    w = Window.partitionBy("video_id", "region_code").orderBy("run_date")
+    s = series.select("video_id", "region_code", "run_date").withColumn("next_run_date", F.lead("run_date").over(w))
+    dates = run_dates.select("run_date").where(F.col("run_date").isNotNull()).distinct()
+    following = dates.withColumn("following_run_date", F.lead("run_date").over(Window.orderBy("run_date")))
+    s = s.join(F.broadcast(following), "run_date", "left")
+    exited = F.col("following_run_date").isNotNull() & (
+        F.col("next_run_date").isNull() | (F.col("next_run_date") != F.col("following_run_date"))
+    )
+    return (
+        s.where(exited)
+        .groupBy(F.col("following_run_date").alias("run_date"), "region_code")
+        .agg(F.count("*").alias("exits"))
+    )
+
+
 def category_mix_per_region(videos: DataFrame) -> DataFrame:
     """Per run and region, distinct charted videos in each category id."""
     rows = videos.where(F.col("video_id").isNotNull()).select(
@@ -183,18 +204,21 @@ def publish_to_chart_lag(videos: DataFrame) -> DataFrame:
 
 
 def latest_video_state(videos: DataFrame) -> DataFrame:
-    """Each video's most recent snapshot, and the regions it charted in that run."""
+    """Each video's most recent snapshot, and the regions it charted in that run.
+
+    Built from grouped aggregations and a top-1 window, whose partial steps
+    run before the shuffle, so a video that charts everywhere does not pull
+    all of its rows into one task.
+    """
     rows = videos.where(F.col("video_id").isNotNull())
-    by_video = Window.partitionBy("video_id")
-    latest = rows.withColumn("_latest", F.max("ingestion_date_utc").over(by_video)).where(
-        F.col("ingestion_date_utc") == F.col("_latest")
-    ).drop("_latest")
-    latest = latest.withColumn("regions_latest", F.size(F.collect_set("region_code").over(by_video)).cast("bigint"))
+    latest_date = rows.groupBy("video_id").agg(F.max("ingestion_date_utc").alias("ingestion_date_utc"))
+    latest = rows.join(latest_date, ["video_id", "ingestion_date_utc"], "left_semi")
+    regions = latest.groupBy("video_id").agg(F.countDistinct("region_code").alias("regions_latest"))
     rest = [c for c in VIDEO_COLUMNS if c not in ("view_count", "region_code")]
     order = [F.col("view_count").desc_nulls_last(), F.col("region_code").asc_nulls_last()] + [
         F.col(c).asc_nulls_last() for c in rest
     ]
-    best = best_row_per_key(latest, ["video_id"], order)
+    best = best_row_per_key(latest, ["video_id"], order).join(regions, "video_id")
     return best.select(
         "video_id",
         F.to_date("ingestion_date_utc").alias("run_date"),

@@ -18,14 +18,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.functions.dates import require_run_date
 from trendlake.operators import flatten as FL
 from trendlake.operators.relational import require_unambiguous_matches, rows_with_new_keys, union_global_member, upsert
 from trendlake.plans.store import PARTITION_COLUMN, LakeStore
-from trendlake.schemas import COMMENT_KEY, SNAPSHOT_KEY
+from trendlake.schemas import SNAPSHOT_KEY
 
 
 @dataclass
@@ -83,6 +83,19 @@ def load_videos(lake: LakeStore, chart_items: DataFrame, run_date: str, settings
     lake.replace_partitions("videos", upsert(stored, batch, SNAPSHOT_KEY))
 
 
+def replace_by_id(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Stored comments with every id the batch holds taken from the batch instead.
+
+    Comment ids are unique in the stored table, so this equals the general
+    upsert; it is one shuffle on the id (a window) instead of two joins.
+    Null ids never match: stored and batch rows with a null id all stay.
+    """
+    tagged = stored.withColumn("_from_batch", F.lit(False)).unionByName(batch.withColumn("_from_batch", F.lit(True)))
+    has_batch_row = F.max("_from_batch").over(Window.partitionBy("comment_id"))
+    keep = F.col("comment_id").isNull() | (F.col("_from_batch") == F.col("_has_batch_row"))
+    return tagged.withColumn("_has_batch_row", has_batch_row).where(keep).drop("_from_batch", "_has_batch_row")
+
+
 def upsert_comments(lake: LakeStore, batch: DataFrame, run_date: str) -> list[str]:
     """Upsert a deduplicated comment batch on comment id; returns the partitions rewritten.
 
@@ -108,7 +121,7 @@ def upsert_comments(lake: LakeStore, batch: DataFrame, run_date: str) -> list[st
         emptied = [r[0] for r in per_partition if r[1] == r[2] and r[0] != run_date]
         touched = sorted(left_from | {run_date})
         affected = lake.read_partitions("comments", touched)
-        lake.replace_partitions("comments", upsert(affected, batch, COMMENT_KEY), emptied)
+        lake.replace_partitions("comments", replace_by_id(affected, batch), emptied)
     finally:
         batch.unpersist()
     return touched

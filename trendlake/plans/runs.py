@@ -139,3 +139,56 @@ def table_counts(spark: SparkSession, stores: Stores) -> DataFrame:
     rows = [("lake", t, n) for t, n in RF.lake_counts(stores.lake)]
     rows += [("warehouse", t, n) for t, n in WH.warehouse_counts(stores.warehouse)]
     return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
+
+
+STAGES = ("collect", "refine", "warehouse", "export")
+
+
+def run_stage(spark: SparkSession, landing, stores: Stores, stage: str, run_date: str) -> str:
+    """Run one requested stage for one date; returns a short account of what it did.
+
+    The collect stage fetches from the remote service, which is outside this
+    library; here it reports how many expected chart files have not landed
+    for the date, which is what a restarted collector would fetch.
+    """
+    require_run_date(run_date)
+    if stage == "collect":
+        pending = landing.pending_regions(run_date) if hasattr(landing, "pending_regions") else None
+        return "landing checked" if pending is None else f"{pending} chart files pending"
+    if stage == "refine":
+        stores.warehouse.create_all()
+        refine(landing, stores, run_date, RunPlan(export=False))
+        return "lake refined"
+    if stage == "warehouse":
+        added = WH.warehouse_run(stores.warehouse, stores.lake, run_date)
+        return ", ".join(f"{t} +{n}" for t, n in added)
+    if stage == "export":
+        return f"exported to {export(spark, stores, run_date)}"
+    raise ValueError(f"unknown stage {stage!r}; expected one of {STAGES}")
+
+
+def process_requests(spark: SparkSession, landing, stores: Stores, requests: DataFrame) -> DataFrame:
+    """Execute stage requests in request order; one outcome row per request.
+
+    ``requests`` has ``request_id``, ``stage``, ``run_date``, ``requested_at``
+    and ``try_number``.  It is the scheduler's control table (a few rows per
+    week), so it is read on the driver.  A request with an invalid date is
+    rejected before anything is read; a stage that raises is recorded as
+    failed and leaves the tables as they were before its failing write.
+    """
+    from trendlake.functions.dates import is_valid_run_date
+
+    ordered = requests.orderBy("requested_at", "request_id").collect()
+    outcomes = []
+    for r in ordered:
+        if not is_valid_run_date(r.run_date):
+            outcomes.append((r.request_id, r.stage, r.run_date, r.try_number, "rejected", "invalid run date"))
+            continue
+        try:
+            detail = run_stage(spark, landing, stores, r.stage, r.run_date)
+            outcomes.append((r.request_id, r.stage, r.run_date, r.try_number, "done", detail))
+        except Exception as err:
+            outcomes.append((r.request_id, r.stage, r.run_date, r.try_number, "failed", str(err).split("\n")[0][:300]))
+    return spark.createDataFrame(
+        outcomes, "request_id bigint, stage string, run_date string, try_number int, status string, detail string"
+    )

@@ -121,13 +121,10 @@ class LakeStore:
     def write(self, table: str, df: DataFrame, mode: str) -> None:
         """Write a whole table in one of Spark's save modes."""
         check_mode(mode)
-        rows = df.select(*self.schema(table).fieldNames())
+        writer = df.select(*self.schema(table).fieldNames()).write.mode(mode).format(self.fmt)
         if table in PARTITIONED:
-            rows.hint("rebalance", PARTITION_COLUMN).write.mode(mode).format(self.fmt).partitionBy(
-                PARTITION_COLUMN
-            ).save(self.path(table))
-        else:
-            rows.hint("rebalance").write.mode(mode).format(self.fmt).save(self.path(table))
+            writer = writer.partitionBy(PARTITION_COLUMN)
+        writer.save(self.path(table))
 
     def replace_partitions(self, table: str, rows: DataFrame, emptied: Iterable[str] = ()) -> None:
         """Make ``rows`` the whole content of the partitions they fall in.
@@ -141,7 +138,6 @@ class LakeStore:
         cols = self.schema(table).fieldNames()
         (
             rows.select(*cols)
-            .hint("rebalance", PARTITION_COLUMN)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .format(self.fmt)
@@ -221,6 +217,17 @@ class Warehouse:
     def _probe_rows(self, table: str) -> bool:
         return not self.read(table).isEmpty()
 
+    def row_count(self, table: str) -> int:
+        """Rows of a table; remembered for the category dimension, which is seeded once."""
+        if not hasattr(self, "_counts"):
+            self._counts = {}
+        if table in self._counts:
+            return self._counts[table]
+        n = self.read(table).count()
+        if table == "categories" and n > 0:
+            self._counts[table] = n
+        return n
+
     def write(self, table: str, df: DataFrame, mode: str = "append") -> None:
         check_warehouse_table(table)
         check_mode(mode)

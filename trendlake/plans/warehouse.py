@@ -75,13 +75,13 @@ def seed_category_keys(categories: DataFrame) -> DataFrame:
     )
 
 
-def _small_dimension(dim: DataFrame) -> DataFrame:
+def _small_dimension(dim: DataFrame, rows: int | None = None) -> DataFrame:
     """Broadcast the category dimension once its size is checked against the bound."""
-    n = dim.count()
+    n = dim.count() if rows is None else rows
     return F.broadcast(dim) if n <= CATEGORY_BROADCAST_ROWS else dim
 
 
-def join_category_key(videos: DataFrame, categories: DataFrame) -> DataFrame:
+def join_category_key(videos: DataFrame, categories: DataFrame, category_rows: int | None = None) -> DataFrame:
     """Attach ``category_key`` by (category id as int, region); a miss gives null.
 
     Non-numeric or out-of-range category text never matches.  A region with
@@ -92,7 +92,7 @@ def join_category_key(videos: DataFrame, categories: DataFrame) -> DataFrame:
     ).where(F.col("_dim_cat").isNotNull())
     v = videos.withColumn("_cat", C.category_id_int("category_id"))
     cond = (F.col("_cat") == F.col("_dim_cat")) & (F.col("region_code") == F.col("_dim_region"))
-    return v.join(_small_dimension(dim), cond, "left").drop("_cat", "_dim_cat", "_dim_region")
+    return v.join(_small_dimension(dim, category_rows), cond, "left").drop("_cat", "_dim_cat", "_dim_region")
 
 
 def dedup_by_key(keyed: DataFrame) -> DataFrame:
@@ -146,7 +146,7 @@ def run_videos(lake: LakeStore, run_date: str) -> DataFrame:
 
 def load_videos(warehouse: Warehouse, lake: LakeStore, run_date: str, count: bool = True) -> int | None:
     """Append the run's unseen videos, one per id, with their category key."""
-    keyed = join_category_key(run_videos(lake, run_date), warehouse.read("categories"))
+    keyed = join_category_key(run_videos(lake, run_date), warehouse.read("categories"), warehouse.row_count("categories"))
     chosen = dedup_by_key(keyed).select(*schemas.WAREHOUSE_VIDEO_COLUMNS)
     new = rows_with_new_keys(chosen, warehouse.read("videos"), ["video_id"])
     return _append_new(warehouse, "videos", new, count)

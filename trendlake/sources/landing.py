@@ -34,6 +34,7 @@ class TableLanding:
     def __init__(self, tables: LandedTables):
         self.tables = tables
         self._history: list | None = None
+        self._landed_runs: dict[str, set[str]] | None = None
 
     def run_dates(self) -> list[str]:
         """Distinct run dates of the chart files, ascending (one per weekly run)."""
@@ -66,6 +67,13 @@ class TableLanding:
         lists = self.tables.region_lists()
         return lists.where(F.col("fetched_on") == F.lit(stored)).distinct()
 
+    def pending_regions(self, run_date: str) -> int:
+        """Expected regions (the list in force plus the global chart) with no chart file yet."""
+        from trendlake.operators.regions import pending_captures
+
+        runs = self.tables.spark.createDataFrame([(run_day(run_date),)], "run_date date")
+        return pending_captures(runs, self.tables.region_lists(), self.tables.video_charts()).count()
+
     def category_items(self, as_of: str) -> DataFrame:
         """Category file items that had landed by the end of ``as_of`` (UTC)."""
         cats = self.tables.category_lists()
@@ -83,18 +91,23 @@ class TableLanding:
         """Items of ``raw/<run_date>/<any region>/comments_<i>.json``."""
         return self._run_items(self.tables.comment_threads(), run_date, r"^comments_[0-9]+\.json$")
 
-    def resolve_run(self, run_date: str) -> tuple[DataFrame, DataFrame]:
-        """Both inputs of a run, failing before any write when either is missing.
+    def _runs_with_files(self) -> dict[str, set[str]]:
+        """Run dates that have chart files and comment files, found once per landing."""
+        if self._landed_runs is None:
+            def dates(df: DataFrame, pattern: str) -> set[str]:
+                rows = df.where(C.file_name("file_path").rlike(pattern)).select(C.run_date_text("file_path")).distinct()
+                return {r[0] for r in rows.collect()}
 
-        One job looks for a single item of each kind.
-        """
-        charts = self.chart_items(run_date)
-        comments = self.comment_items(run_date)
-        probe = charts.select(F.lit("chart").alias("kind")).limit(1).unionByName(
-            comments.select(F.lit("comment").alias("kind")).limit(1)
-        )
-        found = {r[0] for r in probe.collect()}
-        missing = [k for k in ("chart", "comment") if k not in found]
+            self._landed_runs = {
+                "chart": dates(self.tables.video_charts(), r"^videos\.json$"),
+                "comment": dates(self.tables.comment_threads(), r"^comments_[0-9]+\.json$"),
+            }
+        return self._landed_runs
+
+    def resolve_run(self, run_date: str) -> tuple[DataFrame, DataFrame]:
+        """Both inputs of a run, failing before any write when either is missing."""
+        landed = self._runs_with_files()
+        missing = [kind for kind in ("chart", "comment") if run_date not in landed[kind]]
         if missing:
             raise MissingInput(f"run {run_date} has no {' and no '.join(missing)} files")
-        return charts, comments
+        return self.chart_items(run_date), self.comment_items(run_date)

@@ -16,12 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.functions import columns as C
-from trendlake.sources.envelopes import envelope_items
 
 
-def chart_keys(files: DataFrame, root: str) -> DataFrame:
+def chart_keys(items: DataFrame) -> DataFrame:
     """(run_date, region_code, position, video_id) of each streamed chart item."""
-    items = envelope_items(files, root)
     return items.select(
         C.run_date("file_path").alias("run_date"),
         C.region_from_directory("file_path").alias("region_code"),

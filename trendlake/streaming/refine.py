@@ -1,7 +1,8 @@
-"""Structured Streaming refine: landed envelope files in, lake tables upserted per micro-batch.
+"""Structured Streaming refine: landed files in, lake tables upserted per micro-batch.
 
-The stream source is the landing folder itself (file source, fixed envelope
-schema, one JSON document per file).  Progress lives in the query's
+The stream source is a file source over the landing folder: either the
+landed item rows as Parquet files, or the JSON envelopes themselves (fixed
+schema, one document per file).  Progress lives in the query's
 checkpoint, so a restarted query picks up exactly the files it has not
 processed; each micro-batch is applied to the lake in ``foreachBatch``.
 
@@ -29,11 +30,23 @@ from trendlake.operators import flatten as FL
 from trendlake.operators.relational import best_row_per_key, require_unambiguous_matches, upsert
 from trendlake.plans.store import PARTITION_COLUMN, LakeStore
 from trendlake.schemas import SNAPSHOT_KEY, envelope_schema
-from trendlake.sources.envelopes import JSON_TIMESTAMP_FORMAT, envelope_items
+from trendlake.sources.envelopes import JSON_TIMESTAMP_FORMAT
+
+
+def item_stream(spark: SparkSession, folder: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of landed item rows (``file_path``, ``position``, fields) kept as Parquet files."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def envelope_stream(spark: SparkSession, root: str, pattern: str, kind: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of landed envelope files under ``root`` matching ``pattern``."""
+    """A stream of landed envelope files under ``root`` matching ``pattern``.
+
+    Pass :func:`trendlake.sources.envelopes.envelope_items` bound to ``root``
+    as ``items_of`` to the batch writers to turn its rows into items.
+    """
     _, schema = envelope_schema(kind)
     reader = (
         spark.readStream.schema(schema)
@@ -71,14 +84,22 @@ def upsert_snapshots(lake: LakeStore, batch: DataFrame) -> None:
     lake.replace_partitions("videos", upsert(stored, batch, SNAPSHOT_KEY))
 
 
-def charts_batch_writer(lake: LakeStore, root: str, clock: str = FL.DEFAULT_CLOCK):
-    """``foreachBatch`` function upserting each batch of chart files into the lake."""
+def _identity(df: DataFrame) -> DataFrame:
+    return df
+
+
+def charts_batch_writer(lake: LakeStore, items_of=_identity, clock: str = FL.DEFAULT_CLOCK):
+    """``foreachBatch`` function upserting each batch of chart items into the lake.
+
+    ``items_of`` turns a micro-batch into item rows (identity for a stream of
+    item rows, envelope explosion for a stream of envelope files).
+    """
     log = _BatchLog(lake, "videos")
 
     def apply(files: DataFrame, batch_id: int) -> None:
         if log.done(batch_id):
             return
-        batch = FL.flatten_videos(envelope_items(files, root), clock).persist()
+        batch = FL.flatten_videos(items_of(files), clock).persist()
         try:
             if not batch.isEmpty():
                 upsert_snapshots(lake, batch)
@@ -123,14 +144,14 @@ def merge_comment_batch(lake: LakeStore, batch: DataFrame) -> None:
         batch.unpersist()
 
 
-def comments_batch_writer(lake: LakeStore, root: str, clock: str = FL.DEFAULT_CLOCK):
-    """``foreachBatch`` function merging each batch of comment files into the lake."""
+def comments_batch_writer(lake: LakeStore, items_of=_identity, clock: str = FL.DEFAULT_CLOCK):
+    """``foreachBatch`` function merging each batch of comment items into the lake."""
     log = _BatchLog(lake, "comments")
 
     def apply(files: DataFrame, batch_id: int) -> None:
         if log.done(batch_id):
             return
-        rows = FL.flatten_comments(envelope_items(files, root), clock)
+        rows = FL.flatten_comments(items_of(files), clock)
         if not rows.isEmpty():
             merge_comment_batch(lake, rows)
         log.mark(batch_id)
