@@ -161,11 +161,13 @@ def backfill_all_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_snapshot_csv(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
     """Export the backfilled warehouse as one headed CSV per table; records read back per file."""
+    if run_date is not None:
+        require_run_date(run_date)
     job = JobContext(spark, tables_dir, "export")
     dates = job.replay(RUN.LAKE_TABLES, WH.TABLE_ORDER)
     run_date = run_date or dates[-1]
-    folder = f"{job.stores.export_root}/{run_date}"
-    written = EX.export_snapshot(spark, job.stores.warehouse, folder, run_date)
+    folder = RUN.export(spark, job.stores, run_date)
+    written = [(t, f"{t}.csv", f"{folder}/{t}.csv") for t in WH.TABLE_ORDER]
     rows = []
     for table, file_name, path in written:
         back = EX.read_csv(spark, path, schemas.WAREHOUSE_TABLES[table])

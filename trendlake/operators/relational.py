@@ -49,6 +49,22 @@ def rows_with_new_keys(source: DataFrame, target: DataFrame, keys: Sequence[str]
     return source.join(target.select(*keys), list(keys), "left_anti")
 
 
+def rows_not_stored(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Source rows an append-only table does not hold yet, safe to append again and again.
+
+    Rows with a complete key pass when the key is absent from the target.
+    Rows with a null key part can never be found by key, so they pass unless
+    an identical row is already stored (a multiset difference), which keeps a
+    repeated or resumed load from adding them twice.
+    """
+    keys = list(keys)
+    complete = _all_not_null(keys)
+    keyed = source.where(complete).join(target.where(complete).select(*keys), keys, "left_anti")
+    cols = source.columns
+    unkeyed = source.where(~complete).select(*cols).exceptAll(target.where(~complete).select(*cols))
+    return keyed.select(*cols).unionByName(unkeyed)
+
+
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``target`` after merging ``source`` into it on ``keys``.
 

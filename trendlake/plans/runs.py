@@ -9,6 +9,7 @@ week); all data work inside an iteration is Spark jobs.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
@@ -106,8 +107,12 @@ def weekly_run(spark: SparkSession, landing, stores: Stores, run_date: str, plan
 
 
 def export(spark: SparkSession, stores: Stores, run_date: str) -> str:
-    """Export the warehouse into a fresh folder named for the run; returns the folder."""
-    folder = f"{stores.export_root}/{run_date}"
+    """Export the warehouse into a fresh folder under the run's date; returns the folder.
+
+    Every export gets its own folder, so a repeated export never meets files
+    of an earlier one.
+    """
+    folder = f"{stores.export_root}/{run_date}/{uuid.uuid4().hex[:12]}"
     EX.export_snapshot(spark, stores.warehouse, folder, run_date)
     return folder
 

@@ -238,6 +238,17 @@ class Warehouse:
     def append(self, table: str, df: DataFrame) -> None:
         self.write(table, df, "append")
 
+    steps_root: str | None = None
+
+    def step_done(self, run_date: str, step: str) -> bool:
+        """Whether a per-run load step has committed for ``run_date``."""
+        return self.steps_root is not None and FileSystemHelper(self.spark).exists(f"{self.steps_root}/{run_date}/{step}")
+
+    def mark_step(self, run_date: str, step: str) -> None:
+        """Record that a per-run load step committed, so a rerun of the stage skips it."""
+        if self.steps_root is not None:
+            FileSystemHelper(self.spark).touch(f"{self.steps_root}/{run_date}/{step}")
+
     def create(self, table: str) -> None:
         """Create an empty table with its declared schema (no-op if present)."""
         check_warehouse_table(table)
@@ -258,6 +269,7 @@ class ParquetWarehouse(Warehouse):
         self.spark = spark
         self.root = root.rstrip("/")
         self.files = FileSystemHelper(spark)
+        self.steps_root = f"{self.root}/_steps"
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -283,9 +295,10 @@ class ParquetWarehouse(Warehouse):
 class JdbcWarehouse(Warehouse):
     """Warehouse tables in a relational database reached over JDBC.
 
-    Reads are split on ``partition_column`` ranges when one is configured, and
-    writes go in batches of ``batch_size`` over at most ``write_connections``
-    connections.  Table existence is probed with a zero-row query.
+    Writes go in batches of ``batch_size`` over at most ``write_connections``
+    connections.  Table existence is probed with a zero-row query and row
+    presence with a ``COUNT(*)`` pushed into the database.  ``steps_root``
+    names a shared folder for the per-run step markers.
     """
 
     def __init__(
@@ -295,8 +308,10 @@ class JdbcWarehouse(Warehouse):
         properties: dict[str, str] | None = None,
         batch_size: int = 5000,
         write_connections: int = 4,
+        steps_root: str | None = None,
     ):
         self.spark = spark
+        self.steps_root = steps_root
         self.url = url
         self.properties = dict(properties or {})
         self.batch_size = batch_size

@@ -4,8 +4,9 @@ Order: validate the date, check that all five tables exist (failing before any
 write and naming every missing one), then regions, categories, videos,
 video_stats and comments - dimensions before facts, and category keys read
 back after seeding.  Every write is an append of rows whose key is not stored
-yet, so repeating a stage, or finishing one that stopped midway, adds nothing
-twice: the first write of a key wins.
+yet (rows with a null key pass unless an identical row is stored), so
+repeating a stage, or finishing one that stopped midway, adds nothing twice:
+the first write of a key wins.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from trendlake import schemas
 from trendlake.functions import columns as C
 from trendlake.functions.dates import require_run_date
-from trendlake.operators.relational import best_row_per_key, rows_with_new_keys
+from trendlake.operators.relational import best_row_per_key, rows_not_stored, rows_with_new_keys
 from trendlake.plans.store import LakeStore, Warehouse
 
 TABLE_ORDER = ("regions", "categories", "videos", "video_stats", "comments")
@@ -128,7 +129,7 @@ def _append_new(warehouse: Warehouse, table: str, rows: DataFrame, count: bool =
 
 def load_regions(warehouse: Warehouse, lake: LakeStore, count: bool = True) -> int | None:
     """Append lake regions whose code the warehouse lacks (all of them when it is empty)."""
-    new = rows_with_new_keys(lake.read("regions"), warehouse.read("regions"), ["region_code"])
+    new = rows_not_stored(lake.read("regions"), warehouse.read("regions"), ["region_code"])
     return _append_new(warehouse, "regions", new, count)
 
 
@@ -145,25 +146,33 @@ def run_videos(lake: LakeStore, run_date: str) -> DataFrame:
 
 
 def load_videos(warehouse: Warehouse, lake: LakeStore, run_date: str, count: bool = True) -> int | None:
-    """Append the run's unseen videos, one per id, with their category key."""
+    """Append the run's unseen videos, one per id, with their category key.
+
+    A run's null-id row always goes in (it matches no stored id), so the step
+    records its commit per run and a rerun of the stage skips it.
+    """
+    if warehouse.step_done(run_date, "videos"):
+        return 0
     keyed = join_category_key(run_videos(lake, run_date), warehouse.read("categories"), warehouse.row_count("categories"))
     chosen = dedup_by_key(keyed).select(*schemas.WAREHOUSE_VIDEO_COLUMNS)
     new = rows_with_new_keys(chosen, warehouse.read("videos"), ["video_id"])
-    return _append_new(warehouse, "videos", new, count)
+    n = _append_new(warehouse, "videos", new, count)
+    warehouse.mark_step(run_date, "videos")
+    return n
 
 
 def load_stats(warehouse: Warehouse, lake: LakeStore, run_date: str, count: bool = True) -> int | None:
     """Append the run's counters whose snapshot is not stored; only that date's keys are read."""
     stats = run_videos(lake, run_date).select(*schemas.STATS_COLUMNS)
     stored = warehouse.read("video_stats").where(F.col("ingestion_date_utc") == F.lit(run_date))
-    new = rows_with_new_keys(stats, stored, ["video_id", "ingestion_date_utc", "region_code"])
+    new = rows_not_stored(stats, stored, ["video_id", "ingestion_date_utc", "region_code"])
     return _append_new(warehouse, "video_stats", new, count)
 
 
 def load_comments(warehouse: Warehouse, lake: LakeStore, run_date: str, count: bool = True) -> int | None:
     """Append the run's lake comments whose id the warehouse lacks (null ids always pass)."""
     comments = lake.read_partitions("comments", [run_date]).select(*schemas.WAREHOUSE_COMMENT_COLUMNS)
-    new = rows_with_new_keys(comments, warehouse.read("comments"), ["comment_id"])
+    new = rows_not_stored(comments, warehouse.read("comments"), ["comment_id"])
     return _append_new(warehouse, "comments", new, count)
 
 
