@@ -88,12 +88,19 @@ def replace_by_id(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
     Comment ids are unique in the stored table, so this equals the general
     upsert; it is one shuffle on the id (a window) instead of two joins.
-    Null ids never match: stored and batch rows with a null id all stay.
+    Null ids never match an id; a run keeps one null-id row, so the batch's
+    null-id row replaces a stored null-id row of the same run date only
+    (which makes replaying a run idempotent) and null-id rows of other runs stay.
     """
     tagged = stored.withColumn("_from_batch", F.lit(False)).unionByName(batch.withColumn("_from_batch", F.lit(True)))
-    has_batch_row = F.max("_from_batch").over(Window.partitionBy("comment_id"))
-    keep = F.col("comment_id").isNull() | (F.col("_from_batch") == F.col("_has_batch_row"))
-    return tagged.withColumn("_has_batch_row", has_batch_row).where(keep).drop("_from_batch", "_has_batch_row")
+    null_run = F.when(F.col("comment_id").isNull(), F.col(PARTITION_COLUMN))
+    group = Window.partitionBy("comment_id", "_null_run")
+    return (
+        tagged.withColumn("_null_run", null_run)
+        .withColumn("_has_batch_row", F.max("_from_batch").over(group))
+        .where(F.col("_from_batch") == F.col("_has_batch_row"))
+        .drop("_from_batch", "_has_batch_row", "_null_run")
+    )
 
 
 def upsert_comments(lake: LakeStore, batch: DataFrame, run_date: str) -> list[str]:

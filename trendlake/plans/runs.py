@@ -16,6 +16,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from trendlake.functions.dates import require_run_date
+from trendlake.operators import flatten as FL
+from trendlake.operators.relational import require_unambiguous_matches
+from trendlake.schemas import SNAPSHOT_KEY
 from trendlake.plans import export as EX
 from trendlake.plans import refine as RF
 from trendlake.plans import warehouse as WH
@@ -57,6 +60,10 @@ def refine(landing, stores: Stores, run_date: str, plan: RunPlan) -> None:
     if tables & {"videos", "comments"}:
         charts, comments = landing.resolve_run(run_date)
     lake = stores.lake
+    if "videos" in tables and lake.exists("videos") and lake.has_partition("videos", run_date):
+        # A repeated run: reject an ambiguous video upsert before anything is written.
+        stored = lake.read_partitions("videos", [run_date])
+        require_unambiguous_matches(stored, FL.flatten_videos(charts, plan.settings.clock), SNAPSHOT_KEY)
     if "regions" in tables:
         RF.load_regions(lake, landing.region_items(run_date), plan.settings)
     if "categories" in tables and not lake.exists("categories"):

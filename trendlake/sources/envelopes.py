@@ -42,30 +42,35 @@ def filesystem_for(root: str):
 
 
 def _write_files(root: str):
-    """A ``mapInPandas`` function writing sorted (path, item JSON) rows as envelopes."""
+    """A ``mapInPandas`` function writing sorted (path, item JSON) rows as envelopes.
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filesystem, base = filesystem_for(root)
-        written: list[tuple[str, int]] = []
-        current, stream, count = None, None, 0
+    The returned function refers to nothing from this package, so Spark ships
+    it to the Python workers by value and they need only pandas and pyarrow.
+    """
+
+    def write(batches):
+        from pyarrow import fs as arrow_fs
+
+        filesystem, base = arrow_fs.FileSystem.from_uri(root)
+        written = []
+        state = {"path": None, "stream": None, "count": 0}
 
         def close():
-            if stream is not None:
-                stream.write(b"]}\n")
-                stream.close()
-                written.append((current, count))
+            if state["stream"] is not None:
+                state["stream"].write(b"]}\n")
+                state["stream"].close()
+                written.append((state["path"], state["count"]))
 
         for batch in batches:
             for path, item in zip(batch["file_path"], batch["item"]):
-                if path != current:
+                if path != state["path"]:
                     close()
-                    current, count = path, 0
-                    target = f"{base.rstrip('/')}/{path}"
+                    target = base.rstrip("/") + "/" + path
                     filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
-                    stream = filesystem.open_output_stream(target)
-                    stream.write(b'{"items":[')
-                stream.write((b"," if count else b"") + item.encode("utf-8"))
-                count += 1
+                    state.update(path=path, count=0, stream=filesystem.open_output_stream(target))
+                    state["stream"].write(b'{"items":[')
+                state["stream"].write((b"," if state["count"] else b"") + item.encode("utf-8"))
+                state["count"] += 1
         close()
         yield pd.DataFrame(written, columns=["file_path", "items"])
 
