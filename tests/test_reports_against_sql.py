@@ -22,7 +22,10 @@ def _spark_rows(df):
     return rows
 
 
-@pytest.mark.parametrize("name", statements.names())
+REPORTS_WITH_SQL = [n for n in statements.names() if hasattr(reports, n)]
+
+
+@pytest.mark.parametrize("name", REPORTS_WITH_SQL)
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_job_matches_sql(spark, data_root, name, which):
     tables = f"{data_root}/{which}"

@@ -1,8 +1,8 @@
-"""The refine stage: landed files of one run into the four lake tables.
+"""The refine stage's table loads: landed files of one run into the four lake tables.
 
-Order within a run: validate the date, resolve the chart and comment inputs
-(failing before any write when either is missing), then load regions,
-categories, videos and comments.  Each table has its own policy:
+:func:`trendlake.plans.runs.refine` runs them in order after validating the
+date and resolving the chart and comment inputs (failing before any write
+when either is missing).  Each table has its own policy:
 
 * regions: the first run writes the stored list plus the global sentinel;
   later runs append unseen codes only;
@@ -21,7 +21,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendlake.functions.dates import require_run_date
 from trendlake.operators import flatten as FL
 from trendlake.operators.relational import require_unambiguous_matches, rows_with_new_keys, union_global_member, upsert
 from trendlake.plans.store import PARTITION_COLUMN, LakeStore
@@ -138,19 +137,6 @@ def load_comments(lake: LakeStore, comment_items: DataFrame, run_date: str, sett
     return upsert_comments(lake, FL.flatten_comments(comment_items, settings.clock), run_date)
 
 
-def refine_run(landing, lake: LakeStore, run_date: str, settings: RefineSettings | None = None) -> None:
-    """Refine one run date into the lake."""
-    settings = settings or RefineSettings()
-    require_run_date(run_date)
-    charts, comments = landing.resolve_run(run_date)
-    region_items = landing.region_items(run_date)
-    load_regions(lake, region_items, settings)
-    if not lake.exists("categories"):
-        load_categories(lake, landing.category_items(run_date))
-    load_videos(lake, charts, run_date, settings)
-    load_comments(lake, comments, run_date, settings)
-
-
 def lake_counts(lake: LakeStore) -> list[tuple[str, int]]:
     """Row count of each lake table (0 for a table not written yet)."""
     out = []

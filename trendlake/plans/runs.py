@@ -77,28 +77,8 @@ def refine(landing, stores: Stores, run_date: str, plan: RunPlan) -> None:
 def load_warehouse(
     stores: Stores, run_date: str, plan: RunPlan, stop_after: str | None = None, count: bool = False
 ) -> list[tuple[str, int | None]]:
-    """The warehouse stage for one date, limited to ``plan.warehouse_tables``.
-
-    With ``count`` the rows added to each table are counted (one more job per table).
-    """
-    require_run_date(run_date)
-    wh, lake = stores.warehouse, stores.lake
-    WH.require_tables(wh)
-    steps = {
-        "regions": lambda: WH.load_regions(wh, lake, count),
-        "categories": lambda: WH.seed_categories(wh, lake, count),
-        "videos": lambda: WH.load_videos(wh, lake, run_date, count),
-        "video_stats": lambda: WH.load_stats(wh, lake, run_date, count),
-        "comments": lambda: WH.load_comments(wh, lake, run_date, count),
-    }
-    added = []
-    for table in WH.TABLE_ORDER:
-        if table not in plan.warehouse_tables:
-            continue
-        added.append((table, steps[table]()))
-        if stop_after == table:
-            break
-    return added
+    """The warehouse stage for one date, limited to ``plan.warehouse_tables``."""
+    return WH.warehouse_run(stores.warehouse, stores.lake, run_date, stop_after, tuple(plan.warehouse_tables), count)
 
 
 def weekly_run(spark: SparkSession, landing, stores: Stores, run_date: str, plan: RunPlan | None = None) -> None:

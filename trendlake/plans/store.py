@@ -296,7 +296,9 @@ class JdbcWarehouse(Warehouse):
     """Warehouse tables in a relational database reached over JDBC.
 
     Writes go in batches of ``batch_size`` over at most ``write_connections``
-    connections.  Table existence is probed with a zero-row query and row
+    connections.  ``read_partitions`` maps a table to (numeric column, lower
+    bound, upper bound, partitions) so large tables are read in parallel
+    ranges instead of one connection.  Table existence is probed with a zero-row query and row
     presence with a ``COUNT(*)`` pushed into the database.  ``steps_root``
     names a shared folder for the per-run step markers.
     """
@@ -309,9 +311,11 @@ class JdbcWarehouse(Warehouse):
         batch_size: int = 5000,
         write_connections: int = 4,
         steps_root: str | None = None,
+        read_partitions: dict[str, tuple[str, int, int, int]] | None = None,
     ):
         self.spark = spark
         self.steps_root = steps_root
+        self.read_partitions = dict(read_partitions or {})
         self.url = url
         self.properties = dict(properties or {})
         self.batch_size = batch_size
@@ -336,8 +340,18 @@ class JdbcWarehouse(Warehouse):
         return probe.first()[0] > 0
 
     def _read(self, table: str) -> DataFrame:
+        """Read a table; with a configured numeric column the read is split into ranges."""
         schema = schemas.WAREHOUSE_TABLES[table]
-        return self._reader().option("dbtable", table).load().select(*schema.fieldNames())
+        reader = self._reader().option("dbtable", table)
+        if table in self.read_partitions:
+            column, lower, upper, parts = self.read_partitions[table]
+            reader = (
+                reader.option("partitionColumn", column)
+                .option("lowerBound", lower)
+                .option("upperBound", upper)
+                .option("numPartitions", parts)
+            )
+        return reader.load().select(*schema.fieldNames())
 
     def _write(self, table: str, df: DataFrame, mode: str) -> None:
         w = (

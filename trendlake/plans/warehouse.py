@@ -11,8 +11,6 @@ the first write of a key wins.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -181,28 +179,30 @@ def warehouse_run(
     lake: LakeStore,
     run_date: str,
     stop_after: str | None = None,
-    on_step: Callable[[str, int], None] | None = None,
-) -> list[tuple[str, int]]:
+    tables: tuple[str, ...] = TABLE_ORDER,
+    count: bool = True,
+) -> list[tuple[str, int | None]]:
     """Load one refined run into the warehouse; returns rows added per table.
 
-    ``stop_after`` names a table after which the stage stops, as a crash
-    would; running the stage again completes it without doubling a row.
+    ``tables`` limits the stage to some tables (in load order).  ``stop_after``
+    names a table after which the stage stops, as a crash would; running the
+    stage again completes it without doubling a row.  With ``count`` the rows
+    added to each table are counted (one more job per table).
     """
     require_run_date(run_date)
     require_tables(warehouse)
-    steps = [
-        ("regions", lambda: load_regions(warehouse, lake)),
-        ("categories", lambda: seed_categories(warehouse, lake)),
-        ("videos", lambda: load_videos(warehouse, lake, run_date)),
-        ("video_stats", lambda: load_stats(warehouse, lake, run_date)),
-        ("comments", lambda: load_comments(warehouse, lake, run_date)),
-    ]
+    steps = {
+        "regions": lambda: load_regions(warehouse, lake, count),
+        "categories": lambda: seed_categories(warehouse, lake, count),
+        "videos": lambda: load_videos(warehouse, lake, run_date, count),
+        "video_stats": lambda: load_stats(warehouse, lake, run_date, count),
+        "comments": lambda: load_comments(warehouse, lake, run_date, count),
+    }
     added = []
-    for table, step in steps:
-        n = step()
-        added.append((table, n))
-        if on_step:
-            on_step(table, n)
+    for table in TABLE_ORDER:
+        if table not in tables:
+            continue
+        added.append((table, steps[table]()))
         if stop_after == table:
             break
     return added
