@@ -20,6 +20,7 @@ from trendlake.operators import flatten as FL
 from trendlake.operators.relational import require_unambiguous_matches
 from trendlake.schemas import SNAPSHOT_KEY
 from trendlake.plans import export as EX
+from trendlake.plans.parallel import run_together
 from trendlake.plans import refine as RF
 from trendlake.plans import warehouse as WH
 from trendlake.plans.store import LakeStore, ParquetWarehouse, Warehouse
@@ -53,7 +54,11 @@ class RunPlan:
 
 
 def refine(landing, stores: Stores, run_date: str, plan: RunPlan) -> None:
-    """The refine stage for one date, limited to ``plan.lake_tables``."""
+    """The refine stage for one date, limited to ``plan.lake_tables``.
+
+    Inputs are resolved and a repeated run's video upsert is checked before
+    anything is written; the four tables are then loaded side by side.
+    """
     require_run_date(run_date)
     tables = set(plan.lake_tables)
     charts = comments = None
@@ -64,14 +69,18 @@ def refine(landing, stores: Stores, run_date: str, plan: RunPlan) -> None:
         # A repeated run: reject an ambiguous video upsert before anything is written.
         stored = lake.read_partitions("videos", [run_date])
         require_unambiguous_matches(stored, FL.flatten_videos(charts, plan.settings.clock), SNAPSHOT_KEY)
+    steps = []
     if "regions" in tables:
-        RF.load_regions(lake, landing.region_items(run_date), plan.settings)
+        region_items = landing.region_items(run_date)
+        steps.append(lambda: RF.load_regions(lake, region_items, plan.settings))
     if "categories" in tables and not lake.exists("categories"):
-        RF.load_categories(lake, landing.category_items(run_date))
+        category_items = landing.category_items(run_date)
+        steps.append(lambda: RF.load_categories(lake, category_items))
     if "videos" in tables:
-        RF.load_videos(lake, charts, run_date, plan.settings)
+        steps.append(lambda: RF.load_videos(lake, charts, run_date, plan.settings))
     if "comments" in tables:
-        RF.load_comments(lake, comments, run_date, plan.settings)
+        steps.append(lambda: RF.load_comments(lake, comments, run_date, plan.settings))
+    run_together(steps)
 
 
 def load_warehouse(

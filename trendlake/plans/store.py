@@ -285,11 +285,6 @@ class ParquetWarehouse(Warehouse):
     def _write(self, table: str, df: DataFrame, mode: str) -> None:
         df.write.mode(mode).parquet(self.path(table))
 
-    def drop_own(self, table: str) -> None:
-        """Drop a table this process created earlier in the same run."""
-        check_warehouse_table(table)
-        self._seen_rows().discard(table)
-        self.files.remove_own(self.path(table))
 
 
 class JdbcWarehouse(Warehouse):

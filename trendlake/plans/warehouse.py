@@ -18,6 +18,7 @@ from trendlake import schemas
 from trendlake.functions import columns as C
 from trendlake.functions.dates import require_run_date
 from trendlake.operators.relational import best_row_per_key, rows_not_stored, rows_with_new_keys
+from trendlake.plans.parallel import run_together
 from trendlake.plans.store import LakeStore, Warehouse
 
 TABLE_ORDER = ("regions", "categories", "videos", "video_stats", "comments")
@@ -198,13 +199,19 @@ def warehouse_run(
         "video_stats": lambda: load_stats(warehouse, lake, run_date, count),
         "comments": lambda: load_comments(warehouse, lake, run_date, count),
     }
-    added = []
-    for table in TABLE_ORDER:
-        if table not in tables:
-            continue
-        added.append((table, steps[table]()))
-        if stop_after == table:
-            break
+    order = [t for t in TABLE_ORDER if t in tables]
+    if stop_after is not None:
+        added = []
+        for table in order:
+            added.append((table, steps[table]()))
+            if stop_after == table:
+                break
+        return added
+    # Dimensions first, in order; then the three per-run appends, which touch
+    # different tables and only read the dimensions, side by side.
+    added = [(t, steps[t]()) for t in order if t in ("regions", "categories")]
+    facts = [t for t in order if t not in ("regions", "categories")]
+    added += list(zip(facts, run_together([steps[t] for t in facts])))
     return added
 
 
