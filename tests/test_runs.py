@@ -97,3 +97,26 @@ def test_refining_a_date_again_fails_before_writing_when_keys_repeat(spark, back
     with pytest.raises(ValueError):
         RUN.refine(job.landing, job.stores, repeated[0][0], RUN.RunPlan(export=False))
     assert RF.lake_counts(job.stores.lake) == counts
+
+
+def test_stage_requests_run_in_order_and_reject_bad_dates(spark, odd_dir):
+    import datetime as dt
+
+    job = JobContext(spark, odd_dir, "test-requests")
+    first = job.landing.run_dates()[0]
+    t = dt.datetime(2025, 7, 2, 3, 0)
+    # Stage requests made up for the test: one run's four stages, a retry and a malformed date.
+    requests = spark.createDataFrame(
+        [
+            (1, "collect", first, t, 1),
+            (2, "refine", first, t + dt.timedelta(minutes=1), 1),
+            (3, "warehouse", first, t + dt.timedelta(minutes=2), 1),
+            (4, "warehouse", first, t + dt.timedelta(minutes=3), 2),
+            (5, "export", first, t + dt.timedelta(minutes=4), 1),
+            (6, "refine", "2025-7-16", t + dt.timedelta(minutes=5), 1),
+        ],
+        "request_id bigint, stage string, run_date string, requested_at timestamp, try_number int",
+    )
+    out = {r.request_id: r for r in RUN.process_requests(spark, job.landing, job.stores, requests).collect()}
+    assert [out[i].status for i in range(1, 7)] == ["done", "done", "done", "done", "done", "rejected"]
+    assert all(part.endswith("+0") for part in out[4].detail.split(", "))
