@@ -214,3 +214,21 @@ def test_envelopes_round_trip(spark, odd_dir):
     expected = FL.flatten_videos(charts.dropDuplicates(["file_path", "position"]))
     got = FL.flatten_videos(back)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_streaming_envelope_files_into_the_lake(spark, odd_dir):
+    from functools import partial
+
+    from trendlake.streaming import refine as SR
+
+    root = tempfile.mkdtemp(prefix="stream-")
+    landing, lake = f"{root}/landing", LakeStore(spark, f"{root}/lake")
+    charts = spark.read.parquet(f"{odd_dir}/video_charts.parquet")
+    EV.land_envelopes(charts, landing, EV.CHART_FIELDS)
+    files = SR.envelope_stream(spark, landing, "raw/*/*/videos.json", "video", files_per_batch=50)
+    writer = SR.charts_batch_writer(lake, items_of=partial(EV.envelope_items, root=landing))
+    SR.run_available(files, writer, f"{root}/checkpoint")
+    SR.run_available(files, writer, f"{root}/checkpoint")  # a restart finds nothing new
+    expected = FL.flatten_videos(charts.dropDuplicates(["file_path", "position"]))
+    got = lake.read("videos")
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
