@@ -105,9 +105,9 @@ def replace_by_id(stored: DataFrame, batch: DataFrame) -> DataFrame:
 def upsert_comments(lake: LakeStore, batch: DataFrame, run_date: str) -> list[str]:
     """Upsert a deduplicated comment batch on comment id; returns the partitions rewritten.
 
-    One aggregation over the stored ``(comment_id, date)`` pairs finds, per
-    partition, how many rows the batch takes away and how many it holds, so
-    the partitions left empty are known before the single rewrite.
+    A semi join of the stored ids with the batch ids finds, per partition, how
+    many rows the batch takes away; a count over just those partitions tells
+    which of them are left empty, before the single rewrite.
     """
     if not lake.exists("comments"):
         lake.write("comments", batch, "errorifexists")
@@ -116,16 +116,16 @@ def upsert_comments(lake: LakeStore, batch: DataFrame, run_date: str) -> list[st
     try:
         batch_ids = batch.select("comment_id").where(F.col("comment_id").isNotNull()).distinct()
         stored = lake.read("comments").select("comment_id", PARTITION_COLUMN)
-        flagged = stored.join(batch_ids.withColumn("_moves", F.lit(1)), "comment_id", "left")
-        per_partition = (
-            flagged.groupBy(PARTITION_COLUMN)
-            .agg(F.sum(F.coalesce("_moves", F.lit(0))).alias("moving"), F.count("*").alias("rows"))
-            .where(F.col("moving") > 0)
-            .collect()
+        # A semi join only ships stored ids that the batch holds (Spark can
+        # prefilter the scan with a runtime bloom filter of the batch ids).
+        moving = dict(
+            stored.join(batch_ids, "comment_id", "left_semi").groupBy(PARTITION_COLUMN).count().collect()
         )
-        left_from = {r[0] for r in per_partition}
-        emptied = [r[0] for r in per_partition if r[1] == r[2] and r[0] != run_date]
-        touched = sorted(left_from | {run_date})
+        emptied = []
+        if moving:
+            totals = dict(lake.read_partitions("comments", sorted(moving)).groupBy(PARTITION_COLUMN).count().collect())
+            emptied = [d for d, n in moving.items() if totals.get(d) == n and d != run_date]
+        touched = sorted(set(moving) | {run_date})
         affected = lake.read_partitions("comments", touched)
         lake.replace_partitions("comments", replace_by_id(affected, batch), emptied)
     finally:
