@@ -39,14 +39,26 @@ def join_on_keys(source: DataFrame, target: DataFrame, how: str, keys: Sequence[
     return source.join(target, list(keys), how)
 
 
+def stored_keys_among(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The target's keys that also occur in the source, each once.
+
+    A semi join of the (large, growing) target key column with the (small,
+    per-run) source keys: only matching target keys leave the scan side, and
+    Spark can prefilter that scan with a runtime bloom filter of the source
+    keys, so the whole target is never shuffled.
+    """
+    keys = list(keys)
+    return target.select(*keys).join(source.select(*keys).distinct(), keys, "left_semi").distinct()
+
+
 def rows_with_new_keys(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Source rows whose key is absent from the target (a left anti join).
 
     Null keys never equal anything, so source rows with a null key always
     survive, and repeated source keys all survive.  Only the key columns of
-    the target are read.
+    the target are read, and only those the source holds are shuffled.
     """
-    return source.join(target.select(*keys), list(keys), "left_anti")
+    return source.join(stored_keys_among(source, target, keys), list(keys), "left_anti")
 
 
 def rows_not_stored(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -59,7 +71,7 @@ def rows_not_stored(source: DataFrame, target: DataFrame, keys: Sequence[str]) -
     """
     keys = list(keys)
     complete = _all_not_null(keys)
-    keyed = source.where(complete).join(target.where(complete).select(*keys), keys, "left_anti")
+    keyed = source.where(complete).join(stored_keys_among(source, target, keys), keys, "left_anti")
     cols = source.columns
     unkeyed = source.where(~complete).select(*cols).exceptAll(target.where(~complete).select(*cols))
     return keyed.select(*cols).unionByName(unkeyed)
