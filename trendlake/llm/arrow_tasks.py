@@ -1,4 +1,4 @@
-"""Helpers of tasks that work on Arrow batches: bounded text blocks, whole key groups, checkpoints."""
+"""What several operators need: checkpoints, checked broadcasts, and Arrow batches in bounded blocks or whole key groups."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.session import shared_root
@@ -84,6 +84,6 @@ def in_whole_groups(df: DataFrame, key: str, work: Callable[[pa.Table], Iterator
     return df.repartition(key).sortWithinPartitions(key).mapInArrow(run, schema)
 
 
-def spread(spark: SparkSession, rows: int, per_bin: int) -> int:
-    """Bins that hold about ``per_bin`` of ``rows`` each."""
-    return max(1, -(-rows // per_bin))
+def broadcast_if_small(stored: DataFrame, rows: int = 100_000) -> DataFrame:
+    """``stored``, a checkpointed table of narrow rows, marked for broadcast if it has at most ``rows`` of them."""
+    return F.broadcast(stored) if stored.limit(rows + 1).count() <= rows else stored

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlake.llm.mixing import mixed_to_targets
+from trendlake.llm.sharding import balanced_shards
 from trendlake.llm.substring_dedup import without_repeated_passages
 from trendlake.llm.suffix_dedup import without_repeated_strings
 
@@ -23,3 +25,23 @@ def suffix_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, how many bytes lie in 400-byte strings that occur elsewhere, and a digest of the others."""
     out = without_repeated_strings(table(spark, tables_dir, "documents"))
     return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def balanced_sharding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents on 40 shards of equal row counts, copies of a text together where a shard can hold them."""
+    text = F.coalesce("text", F.lit(""))
+    docs = table(spark, tables_dir, "documents").select(
+        "doc_id",
+        (F.octet_length(text) + 16).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.xxhash64(text).alias("text_hash"),
+        F.lit("rows").alias("law"),
+    )
+    out = balanced_shards(docs, F.struct("text_hash", "size", "text_crc32"), shards=40)
+    return out.select("doc_id", "size", "text_crc32", "law", "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def source_mixing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words a mix of the sources by weights 5, 2, 1 takes of each document."""
+    mixed = mixed_to_targets(table(spark, tables_dir, "documents").select("doc_id", "source", "text"), weights=(5, 2, 1), most=3)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
