@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.llm.mixing import mixed_to_targets
+from trendlake.llm.near_duplicates import near_duplicate_classes
+from trendlake.llm.quality import quality_verdicts
 from trendlake.llm.sharding import balanced_shards
 from trendlake.llm.substring_dedup import without_repeated_passages
 from trendlake.llm.suffix_dedup import without_repeated_strings
@@ -45,3 +47,15 @@ def source_mixing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words a mix of the sources by weights 5, 2, 1 takes of each document."""
     mixed = mixed_to_targets(table(spark, tables_dir, "documents").select("doc_id", "source", "text"), weights=(5, 2, 1), most=3)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document the counts behind its quality verdict, and whether it is kept."""
+    out = quality_verdicts(table(spark, tables_dir, "documents").select("doc_id", "lang", "text"))
+    counts = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return out.select(*counts, "character_divergence", "word_divergence")
+
+
+def jaccard_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document its class of near duplicates and how many documents it links to."""
+    return near_duplicate_classes(table(spark, tables_dir, "documents")).select("doc_id", "class_id", "n_copies", "n_links")
