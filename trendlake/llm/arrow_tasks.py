@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.session import shared_root
@@ -20,17 +20,25 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stable_rows(docs: DataFrame) -> DataFrame:
-    """(doc, text_hash, text) of ``docs``: a join key that tells rows with one doc_id but other texts apart.
+def row_key() -> list[Column]:
+    """Columns doc and text_hash, which tell rows with one doc_id but other texts apart.
 
     A null doc_id sorts after every other; a null text is empty.
     """
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return docs.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc"),
-        F.xxhash64(text).alias("text_hash"),
-        text.alias("text"),
-    )
+    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
+    return [doc.alias("doc"), F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text_hash")]
+
+
+def stable_rows(docs: DataFrame) -> DataFrame:
+    """(doc, text_hash, text) of ``docs``, with the key of ``row_key`` and no null."""
+    return docs.select(*row_key(), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+
+
+def without_rows(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``docs`` without those that ``rows`` (doc, text_hash) names."""
+    rows = checkpointed(rows.select("doc", "text_hash").distinct())
+    keyed = docs.select(*row_key(), F.struct("*").alias("all"))
+    return keyed.join(broadcast_if_small(rows), ["doc", "text_hash"], "left_anti").select("all.*")
 
 
 def string_bytes(column) -> tuple[np.ndarray, np.ndarray]:
@@ -84,6 +92,11 @@ def in_whole_groups(df: DataFrame, key: str, work: Callable[[pa.Table], Iterator
     return df.repartition(key).sortWithinPartitions(key).mapInArrow(run, schema)
 
 
+def evaluated_once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of an array that is computed once, not again for each element that a lambda in it looks up."""
+    return F.transform(F.array(value), body)[0]
+
+
 def broadcast_if_small(stored: DataFrame, rows: int = 100_000) -> DataFrame:
     """``stored``, a checkpointed table of narrow rows, marked for broadcast if it has at most ``rows`` of them."""
     return F.broadcast(stored) if stored.limit(rows + 1).count() <= rows else stored

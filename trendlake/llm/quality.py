@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.llm.arrow_tasks import checkpointed
+from trendlake.llm.arrow_tasks import checkpointed, evaluated_once
 
 #: The commonest words of each language that has a reference.
 COMMON_WORDS = {
@@ -48,7 +48,7 @@ def histograms() -> dict[str, Column]:
     classes = [length - without(F.col("text"), pattern) for pattern in CHARACTER_CLASSES]
     common = F.create_map(*(x for lang, words in COMMON_WORDS.items() for x in (F.lit(lang), F.array(*map(F.lit, words.split())))))[F.col("lang")]
     every = sorted({word for words in COMMON_WORDS.values() for word in words.split()})
-    found = F.transform(F.array(F.filter("words", lambda word: word.isin(every))), lambda hits: F.transform(common, lambda word: F.size(F.filter(hits, lambda hit: hit == word))))[0]
+    found = evaluated_once(F.filter("words", lambda word: word.isin(every)), lambda hits: F.transform(common, lambda word: F.size(F.filter(hits, lambda hit: hit == word))))
     return {"classes": F.array(*classes, length - sum(classes, F.lit(0))), "common": F.concat(found, F.array(F.size("words")))}
 
 
@@ -81,13 +81,16 @@ def language_references(docs: DataFrame) -> DataFrame:
 
 def repeated_words() -> Column:
     """Words in three-word windows that the text has twice or more: equal windows meet by sorting their hashes."""
-    return F.expr(
-        """if(size(words) < 4, 0, transform(array(array_sort(
-             transform(sequence(0, size(words) - 3), i -> struct(xxhash64(words[i], words[i + 1], words[i + 2]) as gram, i as at)))),
-           grams -> size(array_distinct(flatten(transform(
-             filter(grams, (x, j) -> x.gram <=> get(grams, j - 1).gram or x.gram <=> get(grams, j + 1).gram),
-             x -> array(x.at, x.at + 1, x.at + 2))))))[0])"""
-    )
+
+    def windows(words: Column) -> Column:
+        gram = lambda i: F.struct(F.xxhash64(words[i], words[i + 1], words[i + 2]).alias("gram"), i.alias("at"))
+        return F.array_sort(F.transform(F.sequence(F.lit(0), F.size(words) - 3), gram))
+
+    def covered(grams: Column) -> Column:
+        twice = F.filter(grams, lambda x, i: x["gram"].eqNullSafe(F.get(grams, i - 1)["gram"]) | x["gram"].eqNullSafe(F.get(grams, i + 1)["gram"]))
+        return F.size(F.array_distinct(F.flatten(F.transform(twice, lambda x: F.array(x["at"], x["at"] + 1, x["at"] + 2)))))
+
+    return F.when(F.size("words") < 4, 0).otherwise(evaluated_once(evaluated_once(F.col("words"), windows), covered))
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:
@@ -107,7 +110,7 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
         "n_words": F.size("words").cast("long"),
         "word_chars": without(F.col("text"), SEPARATORS).cast("long"),
         "n_symbols": (F.char_length("text") - without(F.col("text"), SYMBOLS)).cast("long"),
-        "n_dup_lines": F.transform(F.array(lines), lambda own: F.size(own) - F.size(F.array_distinct(own)))[0].cast("long"),
+        "n_dup_lines": evaluated_once(lines, lambda own: F.size(own) - F.size(F.array_distinct(own))).cast("long"),
         "n_repeat_words": repeated_words().cast("long"),
     }
     failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))

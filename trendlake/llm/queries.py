@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlake.llm.decontamination import benchmark_overlaps
+from trendlake.llm.licenses import licence_notices
 from trendlake.llm.mixing import mixed_to_targets
 from trendlake.llm.near_duplicates import near_duplicate_classes
 from trendlake.llm.quality import quality_verdicts
@@ -59,3 +61,14 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def jaccard_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document its class of near duplicates and how many documents it links to."""
     return near_duplicate_classes(table(spark, tables_dir, "documents")).select("doc_id", "class_id", "n_copies", "n_links")
+
+
+def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every licence notice in the documents with its family."""
+    return licence_notices(table(spark, tables_dir, "documents"))
+
+
+def benchmark_decontamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that hold benchmark passages, with each item they hold."""
+    found = benchmark_overlaps(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+    return found.select(F.col("doc").alias("doc_id"), "item_id", "position", "n_equal")
