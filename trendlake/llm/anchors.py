@@ -44,7 +44,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 def powers(base: int, n: int) -> np.ndarray:
     """The first ``n`` powers of ``base``, kept for later blocks of the task."""
-    if len(KEPT_POWERS.get(base, ())) < n:
+    if len(KEPT_POWERS.get(base, ())) <= n:
         out = np.full(1 << n.bit_length(), base, np.uint64)
         out[0] = 1
         KEPT_POWERS[base] = np.multiply.accumulate(out)

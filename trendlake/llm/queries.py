@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlake.llm.context_mixing import language_scores
 from trendlake.llm.decontamination import benchmark_overlaps
 from trendlake.llm.licenses import licence_notices
 from trendlake.llm.mixing import mixed_to_targets
@@ -72,3 +73,8 @@ def benchmark_decontamination(spark: SparkSession, tables_dir: str) -> DataFrame
     """The documents that hold benchmark passages, with each item they hold."""
     found = benchmark_overlaps(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
     return found.select(F.col("doc").alias("doc_id"), "item_id", "position", "n_equal")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document its log10 probability under word frequencies and under mixed byte contexts."""
+    return language_scores(table(spark, tables_dir, "documents"))
