@@ -93,7 +93,7 @@ def integer_text_to(c: Column | str, type_name: str) -> Column:
     ``'c17'`` give null, and a value out of the target range gives null too.
     """
     c = _col(c)
-    return F.when(c.rlike(r"^[+-]?[0-9]+$"), c.try_cast(type_name))
+    return F.when(c.rlike(r"^[+-]?[0-9]+\z"), c.try_cast(type_name))
 
 
 def counter(c: Column | str) -> Column:
@@ -112,15 +112,8 @@ def first_map_entry(m: Column | str) -> Column:
     return F.try_element_at(F.map_entries(_col(m)), F.lit(1))
 
 
-# Parts of an ISO-8601 duration, matched case-insensitively.  Days may stand
-# anywhere; hours follow the ``T``; minutes follow ``T`` and optional hours;
-# seconds follow ``T`` and optional hours and minutes.
-DURATION_PART_PATTERNS = (
-    (r"(?i)([0-9]+)D", 86400),
-    (r"(?i)T([0-9]+)H", 3600),
-    (r"(?i)T(?:[0-9]+H)?([0-9]+)M", 60),
-    (r"(?i)T(?:[0-9]+H)?(?:[0-9]+M)?([0-9]+)S", 1),
-)
+DURATION_DAYS = r"(?i)(\d+)D"
+DURATION_CLOCK = r"(?i)T(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)S)?"
 
 
 def duration_seconds(text: Column | str) -> Column:
@@ -131,13 +124,14 @@ def duration_seconds(text: Column | str) -> Column:
     are ignored.  The sum is taken in ``bigint`` and narrowed with
     ``try_cast``, so a value beyond the ``int`` range gives null.
     """
-    text = _col(text)
-    total = F.lit(0).cast("bigint")
-    for pattern, factor in DURATION_PART_PATTERNS:
-        digits = F.regexp_extract(F.coalesce(text, F.lit("")), pattern, 1)
-        part = F.when(digits == "", F.lit(0).cast("bigint")).otherwise(digits.try_cast("bigint"))
-        total = F.try_add(total, F.try_multiply(part, F.lit(factor).cast("bigint")))
-    return total.try_cast("int")
+    text = F.coalesce(_col(text), F.lit(""))
+
+    def number(pattern: str, group: int) -> Column:
+        return F.coalesce(F.nullif(F.regexp_extract(text, pattern, group), F.lit("")), F.lit("0")).try_cast("bigint")
+
+    hours = F.try_add(F.try_multiply(number(DURATION_DAYS, 1), F.lit(24)), number(DURATION_CLOCK, 1))
+    minutes = F.try_add(F.try_multiply(hours, F.lit(60)), number(DURATION_CLOCK, 2))
+    return F.try_add(F.try_multiply(minutes, F.lit(60)), number(DURATION_CLOCK, 3)).try_cast("int")
 
 
 def is_valid_run_date(text: Column | str) -> Column:
@@ -153,4 +147,4 @@ def is_valid_run_date(text: Column | str) -> Column:
 
 def all_digits(c: Column | str) -> Column:
     """True when text is one or more ASCII digits (null counts as false)."""
-    return F.coalesce(_col(c).rlike(r"^[0-9]+$"), F.lit(False))
+    return F.coalesce(_col(c).rlike(r"^[0-9]+\z"), F.lit(False))

@@ -147,16 +147,18 @@ def run_videos(lake: LakeStore, run_date: str) -> DataFrame:
 def load_videos(warehouse: Warehouse, lake: LakeStore, run_date: str, count: bool = True) -> int | None:
     """Append the run's unseen videos, one per id, with their category key.
 
-    A run's null-id row always goes in (it matches no stored id), so the step
-    records its commit per run and a rerun of the stage skips it.
+    A rerun adds whatever has arrived since.  A run's row without an id matches
+    no stored row, so the warehouse records that it went in and leaves it out
+    of later loads of that run.
     """
-    if warehouse.step_done(run_date, "videos"):
-        return 0
     keyed = join_category_key(run_videos(lake, run_date), warehouse.read("categories"), warehouse.row_count("categories"))
     chosen = dedup_by_key(keyed).select(*schemas.WAREHOUSE_VIDEO_COLUMNS)
-    new = rows_with_new_keys(chosen, warehouse.read("videos"), ["video_id"])
-    n = _append_new(warehouse, "videos", new, count)
-    warehouse.mark_step(run_date, "videos")
+    nameless = not chosen.where("video_id is null").isEmpty()
+    if nameless and warehouse.step_done(run_date, "videos"):
+        chosen = chosen.where("video_id is not null")
+    n = _append_new(warehouse, "videos", rows_with_new_keys(chosen, warehouse.read("videos"), ["video_id"]), count)
+    if nameless:
+        warehouse.mark_step(run_date, "videos")
     return n
 
 
@@ -207,10 +209,10 @@ def warehouse_run(
             if stop_after == table:
                 break
         return added
-    # Dimensions first, in order; then the three per-run appends, which touch
-    # different tables and only read the dimensions, side by side.
-    added = [(t, steps[t]()) for t in order if t in ("regions", "categories")]
-    facts = [t for t in order if t not in ("regions", "categories")]
+    # Dimensions first, in order, so no fact is stored without its video; then
+    # the two fact appends, which touch different tables, side by side.
+    added = [(t, steps[t]()) for t in order if t in ("regions", "categories", "videos")]
+    facts = [t for t in order if t not in ("regions", "categories", "videos")]
     added += list(zip(facts, run_together([steps[t] for t in facts])))
     return added
 
