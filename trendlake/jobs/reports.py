@@ -279,3 +279,13 @@ def comment_video_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_run_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each requested run date argument is valid."""
     return Q.validate_run_dates(_tables(spark, tables_dir).run_requests())
+
+
+def channel_region_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run and channel, regions reached and the global chart's share of its snapshots."""
+    return SN.channel_region_spread(FL.flatten_videos(_tables(spark, tables_dir).video_charts()))
+
+
+def comment_like_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per comment, the change of its like count between consecutive runs that hold it."""
+    return CM.comment_like_growth(FL.flatten_comments(_tables(spark, tables_dir).comment_threads()))

@@ -277,3 +277,20 @@ def top_n_per_group(charts: DataFrame, n: int = 10) -> DataFrame:
     order = [F.col("view_count").desc_nulls_last(), F.col("position").asc()]
     ranked = top_n_per_key(entries, ["run_date", "region_code"], order, n)
     return ranked.select("run_date", "region_code", F.col("rank").cast("int"), "video_id", "view_count", "position")
+
+
+def channel_region_spread(videos: DataFrame) -> DataFrame:
+    """Per run and channel, the regions it reached and the global chart's share of its snapshots.
+
+    A snapshot is a distinct (video, region) of the channel at that run.
+    """
+    snapshots = (
+        videos.where(F.col("video_id").isNotNull() & F.col("channel_id").isNotNull())
+        .select(F.to_date("ingestion_date_utc").alias("run_date"), "channel_id", "video_id", "region_code")
+        .distinct()
+    )
+    in_global = F.col("region_code") == GLOBAL_CODE
+    return snapshots.groupBy("run_date", "channel_id").agg(
+        F.countDistinct(F.when(~in_global, F.col("region_code"))).alias("regions"),
+        (count_if(in_global) / F.count("*")).alias("global_share"),
+    )
