@@ -165,9 +165,10 @@ def comment_quarantine_rules() -> list[tuple[str, Column]]:
 
 def split_by_rules(items: DataFrame, rules: list[tuple[str, Column]]) -> tuple[DataFrame, DataFrame]:
     """Distinct items split into (passing rows unchanged, failing rows with ``reason``)."""
-    distinct = items.dropDuplicates(["file_path", "position"]).withColumn("reason", _first_failure(rules))
-    passing = distinct.where(F.col("reason").isNull()).drop("reason")
-    failing = distinct.where(F.col("reason").isNotNull())
+    judged = items.withColumn("reason", _first_failure(rules))
+    place = ["file_path", "position"]
+    passing = judged.where(F.col("reason").isNull()).drop("reason").dropDuplicates(place)
+    failing = judged.where(F.col("reason").isNotNull()).dropDuplicates(place)
     return passing, failing
 
 
@@ -288,7 +289,7 @@ def unknown_category_refs(video_charts: DataFrame, categories: DataFrame) -> Dat
 
 def comment_video_mismatch(video_charts: DataFrame, comment_threads: DataFrame) -> DataFrame:
     """Comment rows whose file does not belong to the video at that chart position."""
-    comments = comment_threads.dropDuplicates(["file_path", "position"]).select(
+    comments = comment_threads.select(
         "file_path",
         "position",
         F.col("snippet.topLevelComment.id").alias("comment_id"),
@@ -299,7 +300,6 @@ def comment_video_mismatch(video_charts: DataFrame, comment_threads: DataFrame)
     )
     chart = (
         video_charts.where(C.file_name("file_path") == "videos.json")
-        .dropDuplicates(["file_path", "position"])
         .select(
             C.run_date_text("file_path").alias("run"),
             C.region_from_directory("file_path").alias("region_code"),
@@ -307,6 +307,7 @@ def comment_video_mismatch(video_charts: DataFrame, comment_threads: DataFrame)
             F.col("id").alias("chart_video_id"),
             F.lit(True).alias("_listed"),
         )
+        .dropDuplicates(["run", "region_code", "ordinal"])
     )
     joined = comments.join(chart, ["run", "region_code", "ordinal"], "left")
     bad = (
@@ -315,7 +316,8 @@ def comment_video_mismatch(video_charts: DataFrame, comment_threads: DataFrame)
         | F.col("video_id").isNull()
         | (F.col("video_id") != F.col("chart_video_id"))
     )
-    return joined.where(bad).select("file_path", "position", "comment_id", "video_id", "chart_video_id")
+    mismatched = joined.where(bad).dropDuplicates(["file_path", "position"])
+    return mismatched.select("file_path", "position", "comment_id", "video_id", "chart_video_id")
 
 
 def validate_run_dates(run_requests: DataFrame) -> DataFrame:

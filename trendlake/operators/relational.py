@@ -34,49 +34,49 @@ def top_n_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
 
 
-def join_on_keys(source: DataFrame, target: DataFrame, how: str, keys: Sequence[str]) -> DataFrame:
-    """Join on shared key columns; ``how`` is any Spark join type."""
-    return source.join(target, list(keys), how)
-
-
-def stored_keys_among(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The target's keys that also occur in the source, each once.
-
-    A semi join of the (large, growing) target key column with the (small,
-    per-run) source keys: only matching target keys leave the scan side, and
-    Spark can prefilter that scan with a runtime bloom filter of the source
-    keys, so the whole target is never shuffled.
-    """
-    keys = list(keys)
-    return target.select(*keys).join(source.select(*keys).distinct(), keys, "left_semi").distinct()
-
-
 def rows_with_new_keys(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Source rows whose key is absent from the target (a left anti join).
 
     Null keys never equal anything, so source rows with a null key always
     survive, and repeated source keys all survive.  Only the key columns of
-    the target are read, and only those the source holds are shuffled.
+    the target are read.
     """
-    return source.join(stored_keys_among(source, target, keys), list(keys), "left_anti")
+    return source.join(target.select(*keys), list(keys), "left_anti")
 
 
-def rows_not_stored(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
+def rows_not_stored(
+    source: DataFrame, target: DataFrame, keys: Sequence[str], repeats_among: DataFrame | None = None
+) -> DataFrame:
     """Source rows an append-only table does not hold yet, safe to append again and again.
 
     Rows with a complete key pass when the key is absent from the target.
     Rows with a null key part can never be found by key, so they pass unless
     an identical row is already stored (a multiset difference), which keeps a
-    repeated or resumed load from adding them twice.
+    repeated or resumed load from adding them twice.  ``repeats_among`` narrows
+    the stored rows searched for identical ones, such as to one run date.
     """
-    keys = list(keys)
     complete = _all_not_null(keys)
-    keyed = source.where(complete).join(stored_keys_among(source, target, keys), keys, "left_anti")
     cols = source.columns
-    unkeyed = source.where(~complete).select(*cols).exceptAll(target.where(~complete).select(*cols))
+    stored = target if repeats_among is None else repeats_among
+    keyed = rows_with_new_keys(source.where(complete), target, keys)
+    unkeyed = source.where(~complete).select(*cols).exceptAll(stored.where(~complete).select(*cols))
     return keyed.select(*cols).unionByName(unkeyed)
 
 
+def replace_matching(stored: DataFrame, batch: DataFrame, keys: Sequence[Column]) -> DataFrame:
+    """The batch, and the stored rows that share no key with it; a null equals a null.
+
+    Applying one batch twice gives the same rows as applying it once.  Only
+    the keys of the batch meet the stored rows, so Spark can broadcast them
+    and leave the stored rows where they are.
+    """
+    taken = batch.select(*(k.alias(f"_key{i}") for i, k in enumerate(keys))).distinct()
+    same = F.lit(True)
+    for i, key in enumerate(keys):
+        same = same & key.eqNullSafe(F.col(f"_key{i}"))
+    return stored.join(taken, same, "left_anti").unionByName(batch)
+
+
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``target`` after merging ``source`` into it on ``keys``.
 
@@ -118,11 +118,6 @@ def union_global_member(regions: DataFrame, code: str = "GL", name: str = "Globa
     return regions.select("region_code", "region_name").unionByName(extra)
 
 
-def has_rows(df: DataFrame) -> bool:
-    """Whether a frame has any row; cheaper than ``count() > 0``."""
-    return not df.isEmpty()
-
-
 def _all_not_null(keys: Sequence[str]) -> Column:
     cond = F.lit(True)
     for k in keys:

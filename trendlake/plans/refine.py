@@ -18,11 +18,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.operators import flatten as FL
-from trendlake.operators.relational import require_unambiguous_matches, rows_with_new_keys, union_global_member, upsert
+from trendlake.operators.relational import (
+    replace_matching,
+    require_unambiguous_matches,
+    rows_with_new_keys,
+    union_global_member,
+    upsert,
+)
 from trendlake.plans.store import PARTITION_COLUMN, LakeStore
 from trendlake.schemas import SNAPSHOT_KEY
 
@@ -82,24 +88,9 @@ def load_videos(lake: LakeStore, chart_items: DataFrame, run_date: str, settings
     lake.replace_partitions("videos", upsert(stored, batch, SNAPSHOT_KEY))
 
 
-def replace_by_id(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Stored comments with every id the batch holds taken from the batch instead.
-
-    Comment ids are unique in the stored table, so this equals the general
-    upsert; it is one shuffle on the id (a window) instead of two joins.
-    Null ids never match an id; a run keeps one null-id row, so the batch's
-    null-id row replaces a stored null-id row of the same run date only
-    (which makes replaying a run idempotent) and null-id rows of other runs stay.
-    """
-    tagged = stored.withColumn("_from_batch", F.lit(False)).unionByName(batch.withColumn("_from_batch", F.lit(True)))
-    null_run = F.when(F.col("comment_id").isNull(), F.col(PARTITION_COLUMN))
-    group = Window.partitionBy("comment_id", "_null_run")
-    return (
-        tagged.withColumn("_null_run", null_run)
-        .withColumn("_has_batch_row", F.max("_from_batch").over(group))
-        .where(F.col("_from_batch") == F.col("_has_batch_row"))
-        .drop("_from_batch", "_has_batch_row", "_null_run")
-    )
+def comment_identity() -> list[Column]:
+    """What makes two comment rows the same: the id, or for rows without one the run date."""
+    return [F.col("comment_id"), F.when(F.col("comment_id").isNull(), F.col(PARTITION_COLUMN))]
 
 
 def upsert_comments(lake: LakeStore, batch: DataFrame, run_date: str) -> list[str]:
@@ -127,7 +118,7 @@ def upsert_comments(lake: LakeStore, batch: DataFrame, run_date: str) -> list[st
             emptied = [d for d, n in moving.items() if totals.get(d) == n and d != run_date]
         touched = sorted(set(moving) | {run_date})
         affected = lake.read_partitions("comments", touched)
-        lake.replace_partitions("comments", replace_by_id(affected, batch), emptied)
+        lake.replace_partitions("comments", replace_matching(affected, batch, comment_identity()), emptied)
     finally:
         batch.unpersist()
     return touched

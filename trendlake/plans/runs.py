@@ -62,8 +62,12 @@ def refine(landing, stores: Stores, run_date: str, plan: RunPlan) -> None:
     require_run_date(run_date)
     tables = set(plan.lake_tables)
     charts = comments = None
-    if tables & {"videos", "comments"}:
+    if {"videos", "comments"} <= tables:
         charts, comments = landing.resolve_run(run_date)
+    elif "videos" in tables:
+        charts = landing.chart_items(run_date)
+    elif "comments" in tables:
+        comments = landing.comment_items(run_date)
     lake = stores.lake
     if "videos" in tables and lake.exists("videos") and lake.has_partition("videos", run_date):
         # A repeated run: reject an ambiguous video upsert before anything is written.
@@ -91,10 +95,13 @@ def load_warehouse(
 
 
 def weekly_run(spark: SparkSession, landing, stores: Stores, run_date: str, plan: RunPlan | None = None) -> None:
-    """Refine, then warehouse, then export one date; stops at the first failed stage."""
+    """Refine, then warehouse, then export one date; stops at the first failed stage.
+
+    The warehouse tables are created once, when a deployment is set up
+    (``stores.warehouse.create_all()``); a run that misses one fails.
+    """
     plan = plan or RunPlan()
     require_run_date(run_date)
-    stores.warehouse.create_all()
     refine(landing, stores, run_date, plan)
     if plan.warehouse_tables:
         load_warehouse(stores, run_date, plan)
@@ -119,19 +126,21 @@ def backfill(
     stores: Stores,
     run_dates: Iterable[str] | None = None,
     plan: RunPlan | None = None,
-    export_last_only: bool = True,
 ) -> list[str]:
-    """Run every date in ascending order from an empty lake and warehouse.
+    """Run every date in ascending order, creating the warehouse tables where none exists yet.
 
-    An export is a full copy of the warehouse that the next run replaces, so
-    by default only the last run exports.  Returns the dates run.
+    The dates are those of the chart files, or of the comment files when the
+    plan loads comments without charts.  Returns the dates run.
     """
     plan = plan or RunPlan()
-    dates = sorted(run_dates if run_dates is not None else landing.run_dates())
-    for i, d in enumerate(dates):
-        last = i == len(dates) - 1
-        step_plan = RunPlan(plan.lake_tables, plan.warehouse_tables, plan.export and (last or not export_last_only), plan.settings)
-        weekly_run(spark, landing, stores, d, step_plan)
+    if not any(stores.warehouse.exists(t) for t in WH.TABLE_ORDER):
+        stores.warehouse.create_all()
+    comments_only = "comments" in plan.lake_tables and "videos" not in plan.lake_tables
+    if run_dates is None:
+        run_dates = landing.run_dates("comment" if comments_only else "chart")
+    dates = sorted(run_dates)
+    for d in dates:
+        weekly_run(spark, landing, stores, d, plan)
     return dates
 
 
@@ -157,7 +166,6 @@ def run_stage(spark: SparkSession, landing, stores: Stores, stage: str, run_date
         pending = landing.pending_regions(run_date) if hasattr(landing, "pending_regions") else None
         return "landing checked" if pending is None else f"{pending} chart files pending"
     if stage == "refine":
-        stores.warehouse.create_all()
         refine(landing, stores, run_date, RunPlan(export=False))
         return "lake refined"
     if stage == "warehouse":
@@ -189,7 +197,7 @@ def process_requests(spark: SparkSession, landing, stores: Stores, requests: Dat
             detail = run_stage(spark, landing, stores, r.stage, r.run_date)
             outcomes.append((r.request_id, r.stage, r.run_date, r.try_number, "done", detail))
         except Exception as err:
-            outcomes.append((r.request_id, r.stage, r.run_date, r.try_number, "failed", str(err).split("\n")[0][:300]))
+            outcomes.append((r.request_id, r.stage, r.run_date, r.try_number, "failed", str(err)))
     return spark.createDataFrame(
         outcomes, "request_id bigint, stage string, run_date string, try_number int, status string, detail string"
     )

@@ -75,6 +75,14 @@ class FileSystemHelper:
         if not fs.rename(s, d):
             raise OSError(f"could not rename {src} to {dst}")
 
+    def holds_table(self, path: str) -> bool:
+        """Whether a folder holds data files, partitions or the marker of a finished write.
+
+        Clusters may turn the marker off, and a partitioned table without rows
+        has nothing but the marker.
+        """
+        return any(n == "_SUCCESS" or not n.startswith(("_", ".")) for n in self.list_names(path))
+
     def list_names(self, path: str) -> list[str]:
         p, fs = self._fs(path)
         if not fs.exists(p):
@@ -99,7 +107,7 @@ class LakeStore:
 
     def exists(self, table: str) -> bool:
         """A table exists once a write has committed it."""
-        return self.files.exists(f"{self.path(table)}/_SUCCESS")
+        return self.files.holds_table(self.path(table))
 
     def read(self, table: str) -> DataFrame:
         """Read with the declared schema, so the partition column stays text."""
@@ -179,19 +187,9 @@ def check_warehouse_table(name: str) -> str:
 
 
 class Warehouse:
-    """The five append-only warehouse tables; subclasses choose the storage.
-
-    Tables are append-only, so once a table is seen holding rows it keeps
-    them; that fact is remembered to spare a probe job on later runs.
-    """
+    """The five append-only warehouse tables; subclasses choose the storage."""
 
     spark: SparkSession
-    _nonempty: set[str]
-
-    def _seen_rows(self) -> set[str]:
-        if not hasattr(self, "_nonempty"):
-            self._nonempty = set()
-        return self._nonempty
 
     def exists(self, table: str) -> bool:
         raise NotImplementedError
@@ -207,32 +205,14 @@ class Warehouse:
         return self._read(table)
 
     def has_rows(self, table: str) -> bool:
-        if table in self._seen_rows():
-            return True
-        found = self.exists(table) and self._probe_rows(table)
-        if found:
-            self._seen_rows().add(table)
-        return found
+        return self.exists(table) and self._probe_rows(table)
 
     def _probe_rows(self, table: str) -> bool:
         return not self.read(table).isEmpty()
 
-    def row_count(self, table: str) -> int:
-        """Rows of a table; remembered for the category dimension, which is seeded once."""
-        if not hasattr(self, "_counts"):
-            self._counts = {}
-        if table in self._counts:
-            return self._counts[table]
-        n = self.read(table).count()
-        if table == "categories" and n > 0:
-            self._counts[table] = n
-        return n
-
     def write(self, table: str, df: DataFrame, mode: str = "append") -> None:
         check_warehouse_table(table)
         check_mode(mode)
-        if mode == "overwrite":
-            self._seen_rows().discard(table)
         self._write(table, df.select(*schemas.WAREHOUSE_TABLES[table].fieldNames()), mode)
 
     def append(self, table: str, df: DataFrame) -> None:
@@ -240,12 +220,12 @@ class Warehouse:
 
     steps_root: str | None = None
 
-    def step_done(self, run_date: str, step: str) -> bool:
-        """Whether a per-run load step has committed for ``run_date``."""
+    def step_begun(self, run_date: str, step: str) -> bool:
+        """Whether a per-run load step has begun to write for ``run_date``."""
         return self.steps_root is not None and FileSystemHelper(self.spark).exists(f"{self.steps_root}/{run_date}/{step}")
 
     def mark_step(self, run_date: str, step: str) -> None:
-        """Record that a per-run load step committed, so a rerun of the stage skips it."""
+        """Record that a per-run load step is about to write."""
         if self.steps_root is not None:
             FileSystemHelper(self.spark).touch(f"{self.steps_root}/{run_date}/{step}")
 
@@ -276,7 +256,7 @@ class ParquetWarehouse(Warehouse):
 
     def exists(self, table: str) -> bool:
         check_warehouse_table(table)
-        return self.files.exists(f"{self.path(table)}/_SUCCESS")
+        return self.files.holds_table(self.path(table))
 
     def _read(self, table: str) -> DataFrame:
         schema = schemas.WAREHOUSE_TABLES[table]
@@ -327,6 +307,8 @@ class JdbcWarehouse(Warehouse):
         try:
             self._reader().option("query", f"SELECT * FROM {table} WHERE 1 = 0").load()
         except Exception:
+            # An unreachable database fails here too, and must not read as a missing table.
+            self._reader().option("query", "SELECT 1 AS one").load()
             return False
         return True
 

@@ -23,11 +23,6 @@ from trendlake.plans.store import LakeStore, Warehouse
 
 TABLE_ORDER = ("regions", "categories", "videos", "video_stats", "comments")
 
-# A category dimension never holds more than this many rows (regions times
-# categories per region); beyond it the join is left to Catalyst's choice.
-CATEGORY_BROADCAST_ROWS = 1_000_000
-
-
 class MissingTables(RuntimeError):
     """Some warehouse tables do not exist; nothing was written."""
 
@@ -75,13 +70,7 @@ def seed_category_keys(categories: DataFrame) -> DataFrame:
     )
 
 
-def _small_dimension(dim: DataFrame, rows: int | None = None) -> DataFrame:
-    """Broadcast the category dimension once its size is checked against the bound."""
-    n = dim.count() if rows is None else rows
-    return F.broadcast(dim) if n <= CATEGORY_BROADCAST_ROWS else dim
-
-
-def join_category_key(videos: DataFrame, categories: DataFrame, category_rows: int | None = None) -> DataFrame:
+def join_category_key(videos: DataFrame, categories: DataFrame) -> DataFrame:
     """Attach ``category_key`` by (category id as int, region); a miss gives null.
 
     Non-numeric or out-of-range category text never matches.  A region with
@@ -92,7 +81,7 @@ def join_category_key(videos: DataFrame, categories: DataFrame, category_rows: i
     ).where(F.col("_dim_cat").isNotNull())
     v = videos.withColumn("_cat", C.category_id_int("category_id"))
     cond = (F.col("_cat") == F.col("_dim_cat")) & (F.col("region_code") == F.col("_dim_region"))
-    return v.join(_small_dimension(dim, category_rows), cond, "left").drop("_cat", "_dim_cat", "_dim_region")
+    return v.join(dim, cond, "left").drop("_cat", "_dim_cat", "_dim_region")
 
 
 def dedup_by_key(keyed: DataFrame) -> DataFrame:
@@ -148,18 +137,16 @@ def load_videos(warehouse: Warehouse, lake: LakeStore, run_date: str, count: boo
     """Append the run's unseen videos, one per id, with their category key.
 
     A rerun adds whatever has arrived since.  A run's row without an id matches
-    no stored row, so the warehouse records that it went in and leaves it out
-    of later loads of that run.
+    no stored row, so it always goes in on the run's first load; a repeated
+    load, whether or not the first one finished, adds it only if no identical
+    row is stored.
     """
-    keyed = join_category_key(run_videos(lake, run_date), warehouse.read("categories"), warehouse.row_count("categories"))
+    keyed = join_category_key(run_videos(lake, run_date), warehouse.read("categories"))
     chosen = dedup_by_key(keyed).select(*schemas.WAREHOUSE_VIDEO_COLUMNS)
-    nameless = not chosen.where("video_id is null").isEmpty()
-    if nameless and warehouse.step_done(run_date, "videos"):
-        chosen = chosen.where("video_id is not null")
-    n = _append_new(warehouse, "videos", rows_with_new_keys(chosen, warehouse.read("videos"), ["video_id"]), count)
-    if nameless:
-        warehouse.mark_step(run_date, "videos")
-    return n
+    repeated = warehouse.step_begun(run_date, "videos")
+    warehouse.mark_step(run_date, "videos")
+    unseen = rows_not_stored if repeated else rows_with_new_keys
+    return _append_new(warehouse, "videos", unseen(chosen, warehouse.read("videos"), ["video_id"]), count)
 
 
 def load_stats(warehouse: Warehouse, lake: LakeStore, run_date: str, count: bool = True) -> int | None:
@@ -171,9 +158,11 @@ def load_stats(warehouse: Warehouse, lake: LakeStore, run_date: str, count: bool
 
 
 def load_comments(warehouse: Warehouse, lake: LakeStore, run_date: str, count: bool = True) -> int | None:
-    """Append the run's lake comments whose id the warehouse lacks (null ids always pass)."""
+    """Append the run's lake comments whose id the warehouse lacks, and its row without an id once."""
     comments = lake.read_partitions("comments", [run_date]).select(*schemas.WAREHOUSE_COMMENT_COLUMNS)
-    new = rows_not_stored(comments, warehouse.read("comments"), ["comment_id"])
+    stored = warehouse.read("comments")
+    of_run = stored.where(F.col("ingestion_date_utc") == F.lit(run_date))
+    new = rows_not_stored(comments, stored, ["comment_id"], of_run)
     return _append_new(warehouse, "comments", new, count)
 
 

@@ -220,5 +220,3 @@ WAREHOUSE_COMMENT_COLUMNS = WAREHOUSE_COMMENTS.fieldNames()
 
 # Keys of each entity.
 SNAPSHOT_KEY = ["video_id", "region_code", "ingestion_date_utc"]
-COMMENT_KEY = ["comment_id"]
-CATEGORY_NATURAL_KEY = ["category_id", "region_code"]

@@ -148,6 +148,9 @@ def item_counts(envelopes: DataFrame, root: str, kind: str) -> DataFrame:
     )
 
 
+RUN_FILES = {"chart": "videos.json", "comment": "comments_*.json"}
+
+
 class EnvelopeLanding:
     """The landing area read from the landed JSON documents under one root.
 
@@ -170,11 +173,13 @@ class EnvelopeLanding:
     def _items(self, pattern: str, kind: str) -> DataFrame:
         return envelope_items(read_envelopes(self.spark, f"{self.root}/{pattern}", kind), self.root)
 
-    def run_dates(self) -> list[str]:
+    def run_dates(self, kind: str = "chart") -> list[str]:
+        """Run dates that have chart or comment files, ascending."""
         jvm = self.spark.sparkContext._jvm
         path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/raw")
         fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return sorted(s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory())
+        dates = sorted(s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory())
+        return [d for d in dates if self._glob_exists(f"{self.root}/raw/{d}/*/{RUN_FILES[kind]}")]
 
     def region_items(self, run_date: str) -> DataFrame:
         if not self._glob_exists(f"{self.root}/{self.regions_file}"):
@@ -194,7 +199,7 @@ class EnvelopeLanding:
         """Both inputs of a run, failing before any write when either glob matches nothing."""
         missing = [
             kind
-            for kind, pattern in (("chart", "videos.json"), ("comment", "comments_*.json"))
+            for kind, pattern in RUN_FILES.items()
             if not self._glob_exists(f"{self.root}/raw/{run_date}/*/{pattern}")
         ]
         if missing:

@@ -36,10 +36,9 @@ class TableLanding:
         self._history: list | None = None
         self._landed_runs: dict[str, set[str]] | None = None
 
-    def run_dates(self) -> list[str]:
-        """Distinct run dates of the chart files, ascending (one per weekly run)."""
-        dates = self.tables.video_charts().select(C.run_date_text("file_path").alias("d")).distinct()
-        return sorted(r[0] for r in dates.collect() if r[0] is not None)
+    def run_dates(self, kind: str = "chart") -> list[str]:
+        """Distinct run dates of the chart or comment files, ascending (one per weekly run)."""
+        return sorted(d for d in self._runs_with_files()[kind] if d is not None)
 
     def _stored_fetch(self, run_date: str):
         """The fetch date of the region list stored as of ``run_date``.

@@ -6,12 +6,14 @@ schema, one document per file).  Progress lives in the query's
 checkpoint, so a restarted query picks up exactly the files it has not
 processed; each micro-batch is applied to the lake in ``foreachBatch``.
 
-Micro-batches also leave a commit marker per batch id next to the table,
-written after the table commit, so a batch replayed after a failure between
-the two is recognized and skipped.
-
-* Charts: each batch is flattened and upserted on (video, region, run date),
-  the batch row winning; a late file lands in its own run date's partition.
+A query that stopped between the table write and its checkpoint repeats its
+last batch.  Both merges below give the same table when a batch is applied
+twice, so no row is lost or doubled, also when several queries feed one lake
+one after the other.
+
+* Charts: each batch is flattened and replaces the stored rows that share its
+  (video, region, run date); rows without a video id match those of the same
+  chart.  A late file lands in its own run date's partition.
 * Comments: the stored row of a comment must come from its latest run date,
   never from the latest arrival, and within that run be the best row over
   all of the run's files, late ones included.  Each batch therefore merges
@@ -27,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.operators import flatten as FL
-from trendlake.operators.relational import best_row_per_key, require_unambiguous_matches, upsert
+from trendlake.operators.relational import best_row_per_key, replace_matching
 from trendlake.plans.store import PARTITION_COLUMN, LakeStore
 from trendlake.schemas import SNAPSHOT_KEY, envelope_schema
 from trendlake.sources.envelopes import JSON_TIMESTAMP_FORMAT
@@ -59,29 +61,13 @@ def envelope_stream(spark: SparkSession, root: str, pattern: str, kind: str, fil
     return df.select(F.col("_metadata.file_path").alias("file_path"), "items")
 
 
-class _BatchLog:
-    """Commit markers of applied micro-batches, kept beside the table."""
-
-    def __init__(self, lake: LakeStore, table: str):
-        self.lake = lake
-        self.folder = f"{lake.root}/_stream_commits/{table}"
-
-    def done(self, batch_id: int) -> bool:
-        return self.lake.files.exists(f"{self.folder}/{batch_id}")
-
-    def mark(self, batch_id: int) -> None:
-        self.lake.files.touch(f"{self.folder}/{batch_id}")
-
-
 def upsert_snapshots(lake: LakeStore, batch: DataFrame) -> None:
-    """Upsert flattened snapshots of any run dates into the lake video table."""
-    if not lake.exists("videos"):
-        lake.write("videos", batch, "errorifexists")
-        return
-    dates = [r[0] for r in batch.select(PARTITION_COLUMN).distinct().collect()]
-    stored = lake.read_partitions("videos", dates)
-    require_unambiguous_matches(stored, batch, SNAPSHOT_KEY)
-    lake.replace_partitions("videos", upsert(stored, batch, SNAPSHOT_KEY))
+    """Put flattened snapshots of any run dates into the lake video table, replacing those they repeat."""
+    rows = batch
+    if lake.exists("videos"):
+        dates = [r[0] for r in batch.select(PARTITION_COLUMN).distinct().collect()]
+        rows = replace_matching(lake.read_partitions("videos", dates), batch, [F.col(c) for c in SNAPSHOT_KEY])
+    lake.replace_partitions("videos", rows)
 
 
 def _identity(df: DataFrame) -> DataFrame:
@@ -94,18 +80,14 @@ def charts_batch_writer(lake: LakeStore, items_of=_identity, clock: str = FL.DEF
     ``items_of`` turns a micro-batch into item rows (identity for a stream of
     item rows, envelope explosion for a stream of envelope files).
     """
-    log = _BatchLog(lake, "videos")
 
     def apply(files: DataFrame, batch_id: int) -> None:
-        if log.done(batch_id):
-            return
         batch = FL.flatten_videos(items_of(files), clock).persist()
         try:
             if not batch.isEmpty():
                 upsert_snapshots(lake, batch)
         finally:
             batch.unpersist()
-        log.mark(batch_id)
 
     return apply
 
@@ -122,7 +104,7 @@ def _latest_best(rows: DataFrame) -> DataFrame:
 def merge_comment_batch(lake: LakeStore, batch: DataFrame) -> None:
     """Merge flattened comment rows (any run dates) into the lake comment table."""
     if not lake.exists("comments"):
-        lake.write("comments", _latest_best(batch), "errorifexists")
+        lake.replace_partitions("comments", _latest_best(batch))
         return
     batch = batch.persist()
     try:
@@ -146,15 +128,11 @@ def merge_comment_batch(lake: LakeStore, batch: DataFrame) -> None:
 
 def comments_batch_writer(lake: LakeStore, items_of=_identity, clock: str = FL.DEFAULT_CLOCK):
     """``foreachBatch`` function merging each batch of comment items into the lake."""
-    log = _BatchLog(lake, "comments")
 
     def apply(files: DataFrame, batch_id: int) -> None:
-        if log.done(batch_id):
-            return
         rows = FL.flatten_comments(items_of(files), clock)
         if not rows.isEmpty():
             merge_comment_batch(lake, rows)
-        log.mark(batch_id)
 
     return apply
 
