@@ -17,7 +17,8 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-START, END = "<|im_start|>", "<|im_end|>\n"
+START, STOP = "<|im_start|>", "<|im_end|>"
+END = f"{STOP}\n"
 TURN = re.compile(r"<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n", re.DOTALL)
 FORMATTED = "conv_id long, turn long, formatted string, loss_start long, loss_end long"
 DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
@@ -40,11 +41,14 @@ def unescaped_role(role: str) -> str:
 
 
 def parsed(formatted: str) -> list[tuple[str, str]] | None:
-    """The (role, text) turns of a formatted conversation, or None if anything in it is not a turn."""
+    """The (role, text) turns of a formatted conversation, or None if anything in it is not a turn.
+
+    A role or text never holds a marker itself: a model would learn it as the real one.
+    """
     turns, at = [], 0
     while at < len(formatted):
         turn = TURN.match(formatted, at)
-        if not turn or START in turn[2]:
+        if not turn or any(marker in part for marker in (START, STOP) for part in turn.groups()):
             return None
         turns.append((unescaped_role(turn[1]), unescaped(turn[2])))
         at = turn.end()
