@@ -67,6 +67,17 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert sum(together) > 0.9 * len(together)
 
 
+def test_a_group_larger_than_a_shard_leaves_the_others_whole(spark):
+    texts = ["hot"] * 1200 + [f"large{i}" for i in range(10) for _ in range(150 + 10 * i)] + [f"pair{i // 2}" for i in range(400)] + [f"t{i}" for i in range(455)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = balanced_shards(docs, F.xxhash64("text"), shards=8).collect()
+    assert len(out) == len(texts)
+    sizes = Counter(r["shard"] for r in out)
+    assert len(sizes) == 8 and max(sizes.values()) - min(sizes.values()) <= 1
+    places = Counter(text for text, _ in {(r["text"], r["shard"]) for r in out})
+    assert [text for text, n in places.items() if n > 1] == ["hot"]
+
+
 def test_few_or_no_rows(spark):
     schema = "doc_id long, source string, text string"
     for rows in ([], [(1, None, None)], [(1, "a", "x y"), (2, "a", "x y")]):

@@ -3,8 +3,9 @@
 Balanced label propagation: documents start spread evenly; in each round they
 wish to join the shard where most of their neighbours are.  Quotas admit as
 many as leave in exchange plus what room is left, so sizes stay even while
-links stop crossing shards.  Documents without links fill the shards up, and
-rows that a quota could not place go wherever a place is free.
+links stop crossing shards.  Then every group moves whole to the shard that
+holds most of it or, where that is full, to one with room for all of it.
+Documents without links and groups larger than a shard fill the places left.
 """
 
 from __future__ import annotations
@@ -15,17 +16,21 @@ from pyspark.sql import functions as F
 from trendlake.llm.arrow_tasks import broadcast_if_small, checkpointed
 
 ROWS_PER_BIN = 50_000
+#: How many shards a group tries for room before it is cut.
+MOST_TRIES = 12
 
 
-def numbered(rows: DataFrame, group: str, name: str, bins: int) -> DataFrame:
+def numbered(rows: DataFrame, group: str, name: str, bins: int, size: Column | None = None) -> DataFrame:
     """Adds a gapless number from 0 within each ``group`` without bringing a group to one task.
 
     Rows are numbered within hash bins of their unique ``row``; each bin starts where the ones before it end.
+    With ``size``, a row takes so many numbers and gets the first of them.
     """
+    size = F.lit(1) if size is None else size
     rows = rows.withColumn("_bin", F.pmod(F.xxhash64("row"), F.lit(bins)))
     before = Window.partitionBy(group).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
-    starts = rows.groupBy(group, "_bin").agg(F.count("*").alias("_n")).withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    within = F.row_number().over(Window.partitionBy(group, "_bin").orderBy("row")) - 1
+    starts = rows.groupBy(group, "_bin").agg(F.sum(size).alias("_n")).withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    within = F.sum(size).over(Window.partitionBy(group, "_bin").orderBy("row").rowsBetween(Window.unboundedPreceding, 0)) - size
     return rows.withColumn("_at", within).join(starts, [group, "_bin"]).withColumn(name, F.col("_start") + F.col("_at")).drop("_start", "_at", "_bin")
 
 
@@ -48,6 +53,29 @@ def propagated(linked: DataFrame, room: int, salt: int) -> DataFrame:
     return checkpointed(linked.join(wish, "link").join(broadcast_if_small(quotas), ["shard", "wish"], "left").select("row", "link", moved.alias("shard")))
 
 
+def whole_groups(linked: DataFrame, places: list[int], bins: int) -> DataFrame:
+    """The (link, shard) of each group in ``linked`` (row, link, shard) that fits whole into the ``places`` of a shard."""
+    most = F.max(F.struct("n", "shard"))["shard"]
+    groups = linked.groupBy("link", "shard").agg(F.count("*").alias("n")).groupBy(F.col("link").alias("row")).agg(most.alias("shard"), F.sum("n").alias("n"))
+    free, homes = list(places), []
+    for salt in range(MOST_TRIES):
+        room = F.array(*(F.lit(n) for n in free))[F.col("shard")]
+        tried = checkpointed(numbered(groups, "shard", "at", bins, F.col("n")).select("row", "n", "shard", (F.col("at") + F.col("n") <= room).alias("fits")))
+        homes.append(tried.where("fits").select(F.col("row").alias("link"), "shard"))
+        left = 0
+        for shard, fits, n in tried.groupBy("shard", "fits").agg(F.sum("n")).collect():  # two rows per shard
+            free[shard] -= n if fits else 0
+            left += 0 if fits else n
+        if not left:
+            break
+        roomy = F.array_max(F.array(*(F.when(F.col("n") <= n, F.struct(F.xxhash64(F.lit(salt), "row", F.lit(shard)).alias("tie"), F.lit(shard).alias("shard"))) for shard, n in enumerate(free))))
+        groups = tried.where("not fits").select("row", "n", roomy["shard"].alias("shard")).where("shard is not null")
+    out = homes[0]
+    for more in homes[1:]:
+        out = out.unionByName(more)
+    return out
+
+
 def balanced_shards(docs: DataFrame, link: Column, shards: int = 40, rounds: int = 4) -> DataFrame:
     """``docs`` with shard (0 to ``shards`` - 1) and slot (gapless from 0 within its shard), which replace columns so named.
 
@@ -59,11 +87,12 @@ def balanced_shards(docs: DataFrame, link: Column, shards: int = 40, rounds: int
     total = rows.count()
     bins = max(1, -(-total // (shards * ROWS_PER_BIN)))
     room, extra = divmod(total, shards)
-    groups = rows.where("link is not null").groupBy("link").agg(F.count("*").alias("n")).where("n > 1").select("link")
+    groups = rows.where("link is not null").groupBy("link").agg(F.count("*").alias("n")).where(F.col("n").between(2, room + (extra > 0))).select("link")
     linked = checkpointed(rows.select("row", "link").join(groups, "link").withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int")))
     for salt in range(rounds):
         linked = propagated(linked, room, salt)
-    settled = checkpointed(numbered(linked, "shard", "at", bins).where(F.col("at") < room).select("row", "shard"))
+    homes = whole_groups(linked, [room + (shard < extra) for shard in range(shards)], bins)
+    settled = checkpointed(linked.select("row", "link").join(homes, "link").select("row", "shard"))
     taken = {shard: n for shard, n in settled.groupBy("shard").count().collect()}  # one row per shard
     ends = [0]
     for shard in range(shards):
