@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlake.llm.byte_pairs import decoded, token_ids
 from trendlake.llm.context_mixing import language_scores
 from trendlake.llm.decontamination import benchmark_overlaps
+from trendlake.llm.fill_in_middle import fill_in_middle, restored
 from trendlake.llm.licenses import licence_notices
 from trendlake.llm.mixing import mixed_to_targets
 from trendlake.llm.near_duplicates import near_duplicate_classes
 from trendlake.llm.quality import quality_verdicts
 from trendlake.llm.sharding import balanced_shards
+from trendlake.llm.source_divergence import source_divergence
 from trendlake.llm.substring_dedup import without_repeated_passages
 from trendlake.llm.suffix_dedup import without_repeated_strings
 
@@ -78,3 +83,26 @@ def benchmark_decontamination(spark: SparkSession, tables_dir: str) -> DataFrame
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document its log10 probability under word frequencies and under mixed byte contexts."""
     return language_scores(table(spark, tables_dir, "documents"))
+
+
+def source_divergence_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source, how far every other source of its language is from it, and the terms that set it apart."""
+    return source_divergence(table(spark, tables_dir, "documents"))
+
+
+def fill_in_middle_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, where it was cut for fill-in-the-middle training, with digests of the output and of the text read back from it."""
+    out = fill_in_middle(table(spark, tables_dir, "documents"))
+    digests = [F.sha2("output", 256).alias("output_sha256"), F.sha2(restored(), 256).alias("restored_sha256")]
+    return out.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def byte_pair_tokens(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Per document, how many tokens it has, with digests of their ids and of the text decoded from them.
+
+    ``vocabulary`` is a byte-level BPE file, by default the one of 50,000 merges in the folder that TOKENIZER_DIR names.
+    """
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    out = decoded(token_ids(table(spark, tables_dir, "documents"), vocabulary), vocabulary)
+    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return out.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
