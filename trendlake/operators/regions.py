@@ -10,6 +10,8 @@ date-to-date map joined back on equality.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -142,8 +144,8 @@ def fetch_ids(region_lists: DataFrame) -> DataFrame:
     return region_lists.select("fetched_on", "id").where(F.col("id").isNotNull()).distinct()
 
 
-def stored_list_history(region_lists: DataFrame) -> DataFrame:
-    """Replay the collector's keep-or-replace rule over the fetches in date order.
+def replacing_fetches(region_lists: DataFrame) -> list[dt.date]:
+    """Dates of the fetches that replaced the stored list, ascending.
 
     The stored list starts empty and is replaced whole by a fetch that brings
     an item id it does not hold (exact comparison, null ids ignored); a
@@ -155,12 +157,7 @@ def stored_list_history(region_lists: DataFrame) -> DataFrame:
     number of Spark jobs is the number of replacements, not of fetches.  The
     held list is one fetch, which names each region at most once, so it is
     small by construction and is broadcast.
-
-    Output, one row per fetch: ``fetched_on``, ``stored_before`` (the fetch
-    whose list was stored when it arrived, null for the first) and
-    ``replaced``.
     """
-    spark = region_lists.sparkSession
     ids = fetch_ids(region_lists).persist()
     try:
         first = region_lists.agg(F.min("fetched_on")).first()[0]
@@ -174,7 +171,22 @@ def stored_list_history(region_lists: DataFrame) -> DataFrame:
             chain.append(nxt)
     finally:
         ids.unpersist()
-    replacing = spark.createDataFrame([(d, True) for d in chain], "fetched_on date, replaced boolean")
+    return chain
+
+
+def stored_fetch(region_lists: DataFrame) -> dt.date | None:
+    """The fetch whose list is stored after all fetches of ``region_lists``."""
+    return next(reversed(replacing_fetches(region_lists)), None)
+
+
+def stored_list_history(region_lists: DataFrame) -> DataFrame:
+    """The keep-or-replace decisions of :func:`replacing_fetches`, one row per fetch.
+
+    Columns: ``fetched_on``, ``stored_before`` (the fetch whose list was stored
+    when it arrived, null for the first) and ``replaced``.
+    """
+    chain = replacing_fetches(region_lists)
+    replacing = region_lists.sparkSession.createDataFrame([(d, True) for d in chain], "fetched_on date, replaced boolean")
     dates = region_lists.select("fetched_on").distinct()
     steps = dates.join(F.broadcast(replacing), "fetched_on", "left").withColumn(
         "replaced", F.coalesce("replaced", F.lit(False))

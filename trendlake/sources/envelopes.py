@@ -5,9 +5,10 @@ path carries the run date, the region and, for comments, the chart position.
 
 Writing: Spark shuffles the items by file path and sorts each task's share
 by (path, position); each task then streams its files out one after the
-other, so no file's items are ever gathered in memory and a retried task
-simply rewrites the same files.  Files are written through ``pyarrow.fs``,
-which reaches local, HDFS and object-store roots alike.
+other, so no file's items are ever gathered in memory.  A file is written under
+a hidden name and renamed once it is whole, so no reader meets half a document
+and a retried task simply lands the same files again.  Files are written through
+``pyarrow.fs``, which reaches local, HDFS and object-store roots alike.
 
 Reading: always with one of the four fixed schemas, never inferred.  The scan
 is permissive, so an empty, blank or truncated document yields no items and
@@ -16,7 +17,9 @@ no error.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from urllib.parse import quote
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -35,13 +38,22 @@ CATEGORY_FIELDS = ("id", "snippet")
 REGION_FIELDS = ("id", "snippet")
 
 
+SCHEME = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(?://[^/]*)?"
+
+
+def filesystem_uri(root: str) -> str:
+    """``root``, written as Spark takes it, in the form that ``pyarrow.fs`` takes: a URI escapes its path."""
+    scheme = re.match(SCHEME, root)
+    return scheme[0] + quote(root[scheme.end() :]) if scheme else root
+
+
 def filesystem_for(root: str):
     from pyarrow import fs
 
-    return fs.FileSystem.from_uri(root)
+    return fs.FileSystem.from_uri(filesystem_uri(root))
 
 
-def _write_files(root: str):
+def _write_files(uri: str):
     """A ``mapInPandas`` function writing sorted (path, item JSON) rows as envelopes.
 
     The returned function refers to nothing from this package, so Spark ships
@@ -49,48 +61,58 @@ def _write_files(root: str):
     """
 
     def write(batches):
+        import uuid
+
         from pyarrow import fs as arrow_fs
 
-        filesystem, base = arrow_fs.FileSystem.from_uri(root)
+        filesystem, base = arrow_fs.FileSystem.from_uri(uri)
         written = []
         state = {"path": None, "stream": None, "count": 0}
 
-        def close():
+        def land():
             if state["stream"] is not None:
                 state["stream"].write(b"]}\n")
                 state["stream"].close()
+                filesystem.move(state["hidden"], base.rstrip("/") + "/" + state["path"])
                 written.append((state["path"], state["count"]))
 
-        for batch in batches:
-            for path, item in zip(batch["file_path"], batch["item"]):
-                if path != state["path"]:
-                    close()
-                    target = base.rstrip("/") + "/" + path
-                    filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
-                    state.update(path=path, count=0, stream=filesystem.open_output_stream(target))
-                    state["stream"].write(b'{"items":[')
-                state["stream"].write((b"," if state["count"] else b"") + item.encode("utf-8"))
-                state["count"] += 1
-        close()
+        try:
+            for batch in batches:
+                for path, item in zip(batch["file_path"], batch["item"]):
+                    if path != state["path"]:
+                        land()
+                        folder, name = (base.rstrip("/") + "/" + path).rsplit("/", 1)
+                        filesystem.create_dir(folder, recursive=True)
+                        hidden = f"{folder}/_{name}.{uuid.uuid4().hex}"
+                        state.update(path=path, hidden=hidden, count=0, stream=filesystem.open_output_stream(hidden))
+                        state["stream"].write(b'{"items":[')
+                    state["stream"].write((b"," if state["count"] else b"") + item.encode("utf-8"))
+                    state["count"] += 1
+            land()
+        except BaseException:
+            if state["stream"] is not None and not state["stream"].closed:
+                state["stream"].close()
+                filesystem.delete_file(state["hidden"])
+            raise
         yield pd.DataFrame(written, columns=["file_path", "items"])
 
     return write
 
 
-def land_envelopes(items: DataFrame, root: str, fields: Sequence[str], path_col: str = "file_path") -> DataFrame:
+def land_envelopes(items: DataFrame, root: str, fields: Sequence[str], once: Sequence[str] | None = ("file_path", "position")) -> DataFrame:
     """Write one envelope per distinct ``file_path`` under ``root``; returns (file_path, items).
 
-    Items are one per distinct (path, position), in ascending position, so
-    exact repeated rows land once.  Existing files are replaced.  The result
+    Items go in ascending position, one for each value of the columns ``once``,
+    so exact repeated rows land once.  Existing files are replaced.  The result
     is computed eagerly (the files are written when this returns).
     """
-    rows = items.dropDuplicates([path_col, "position"]).select(
-        F.col(path_col).alias("file_path"),
+    rows = (items.dropDuplicates(list(once)) if once else items).select(
+        "file_path",
         "position",
         F.to_json(F.struct(*fields), {"timestampFormat": JSON_TIMESTAMP_FORMAT}).alias("item"),
     )
-    ordered = rows.repartition("file_path").sortWithinPartitions("file_path", "position").select("file_path", "item")
-    out = ordered.mapInPandas(_write_files(root), "file_path string, items bigint")
+    ordered = rows.repartition("file_path").sortWithinPartitions("file_path", "position", "item").select("file_path", "item")
+    out = ordered.mapInPandas(_write_files(filesystem_uri(root)), "file_path string, items bigint")
     # An eager reliable checkpoint runs the write exactly once and keeps the
     # per-file summary in the shared checkpoint folder, off the driver.
     return out.checkpoint(eager=True)
@@ -117,17 +139,12 @@ def read_envelopes(spark: SparkSession, paths: str | Sequence[str], kind: str, m
 def relative_path(path_col: str, root: str):
     """A scanned file path relative to ``root``.
 
-    Scanned paths carry a scheme and authority (``file:/...``,
-    ``hdfs://host/...``); both sides are compared on their path part only.
+    Scanned paths are URIs (``file:/...``, ``hdfs://host/...``) with escaped
+    characters; both sides are compared on their plain path part only.
     """
-    from urllib.parse import urlparse
-
-    root_path = (urlparse(root).path if "://" in root or root.startswith("file:") else root).rstrip("/")
-    path_part = F.regexp_extract(F.col(path_col), r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:(?://[^/]*)?)?(/.*)$", 1)
-    prefix = root_path + "/"
-    return F.when(path_part.startswith(prefix), F.substring(path_part, len(prefix) + 1, 1 << 30)).otherwise(
-        F.col(path_col)
-    )
+    plain = F.url_decode(F.replace(F.regexp_replace(path_col, SCHEME, ""), F.lit("+"), F.lit("%2B")))
+    prefix = re.sub(SCHEME, "", root).rstrip("/") + "/"
+    return F.when(plain.startswith(prefix), F.substring(plain, len(prefix) + 1, 1 << 30)).otherwise(F.col(path_col))
 
 
 def envelope_items(envelopes: DataFrame, root: str) -> DataFrame:
@@ -163,44 +180,46 @@ class EnvelopeLanding:
         self.root = root.rstrip("/")
         self.regions_file = regions_file
 
-    def _glob_exists(self, pattern: str) -> bool:
+    def names(self, pattern: str) -> list[str]:
+        """Landed files and folders that match ``pattern``, relative to the root."""
         jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(pattern)
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        found = fs.globStatus(path)
-        return found is not None and len(found) > 0
+        root, path = (jvm.org.apache.hadoop.fs.Path(x) for x in (self.root, f"{self.root}/{pattern}"))
+        found = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+        start = len(root.toUri().getPath()) + 1
+        names = [status.getPath().toUri().getPath()[start:] for status in found or []]
+        return [name for name in names if not name.split("/")[-1].startswith(("_", "."))]
 
-    def _items(self, pattern: str, kind: str) -> DataFrame:
+    def has(self, pattern: str) -> bool:
+        return bool(self.names(pattern))
+
+    def items(self, pattern: str, kind: str) -> DataFrame:
+        """The items of all landed files that match ``pattern``."""
         return envelope_items(read_envelopes(self.spark, f"{self.root}/{pattern}", kind), self.root)
 
     def run_dates(self, kind: str = "chart") -> list[str]:
         """Run dates that have chart or comment files, ascending."""
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/raw")
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        dates = sorted(s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory())
-        return [d for d in dates if self._glob_exists(f"{self.root}/raw/{d}/*/{RUN_FILES[kind]}")]
+        return sorted({name.split("/")[1] for name in self.names(f"raw/*/*/{RUN_FILES[kind]}")})
 
     def region_items(self, run_date: str) -> DataFrame:
-        if not self._glob_exists(f"{self.root}/{self.regions_file}"):
+        if not self.has(self.regions_file):
             raise MissingInput(f"no region list at {self.regions_file}")
-        return self._items(self.regions_file, "i18n")
+        return self.items(self.regions_file, "i18n")
 
     def category_items(self, as_of: str) -> DataFrame:
-        return self._items("util/categories/*.json", "video_categories")
+        return self.items("util/categories/*.json", "video_categories")
 
     def chart_items(self, run_date: str) -> DataFrame:
-        return self._items(f"raw/{run_date}/*/videos.json", "video")
+        return self.items(f"raw/{run_date}/*/videos.json", "video")
 
     def comment_items(self, run_date: str) -> DataFrame:
-        return self._items(f"raw/{run_date}/*/comments_*.json", "comment")
+        return self.items(f"raw/{run_date}/*/comments_*.json", "comment")
 
     def resolve_run(self, run_date: str) -> tuple[DataFrame, DataFrame]:
         """Both inputs of a run, failing before any write when either glob matches nothing."""
         missing = [
             kind
             for kind, pattern in RUN_FILES.items()
-            if not self._glob_exists(f"{self.root}/raw/{run_date}/*/{pattern}")
+            if not self.has(f"raw/{run_date}/*/{pattern}")
         ]
         if missing:
             raise MissingInput(f"run {run_date} has no {' and no '.join(missing)} files")
