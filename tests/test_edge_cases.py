@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from trendlake import schemas
 from trendlake.functions import columns as C
 from trendlake.functions.dates import is_valid_run_date, require_run_date
+from trendlake.jobs import reports
 from trendlake.operators import flatten as FL
 from trendlake.operators.regions import stored_list_history
 from trendlake.operators.relational import (
@@ -232,3 +233,20 @@ def test_streaming_envelope_files_into_the_lake(spark, odd_dir):
     expected = FL.flatten_videos(charts.dropDuplicates(["file_path", "position"]))
     got = lake.read("videos")
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+@pytest.mark.parametrize("text,seconds", [("tPT5M", 300), ("P1DT2H3M4S", 93784), ("pt90s", 90), ("PT7.5S", 0), ("T5X T6M", 360), ("PT", 0)])
+def test_duration_text_with_a_stray_t(spark, text, seconds):
+    assert spark.range(1).select(C.duration_seconds(F.lit(text))).first()[0] == seconds
+
+
+def test_quarantine_keeps_every_item_in_one_of_two_outputs(spark, odd_dir, tmp_path):
+    for table, job in (("video_charts", reports.quarantine_invalid_videos), ("comment_threads", reports.quarantine_invalid_comments)):
+        out = job(spark, odd_dir, f"{tmp_path}/{table}")
+        items = spark.read.parquet(f"{odd_dir}/{table}.parquet")
+        passed, stopped = (spark.read.schema(items.schema).parquet(f"{tmp_path}/{table}/outcome={x}") for x in ("passed", "quarantined"))
+        place = ["file_path", "position"]
+        assert out.count() == stopped.count() > 0 and passed.count() > 0
+        as_text = lambda df: df.select(*place, F.to_json(F.struct("*")))
+        assert as_text(passed.unionByName(stopped)).exceptAll(as_text(items)).count() == 0
+        assert passed.unionByName(stopped).select(*place).distinct().count() == items.select(*place).distinct().count() == passed.count() + stopped.count()

@@ -7,6 +7,7 @@ from trendlake import schemas
 from trendlake.jobs import sql as statements
 from trendlake.jobs.loads import JobContext
 from trendlake.operators import flatten as FL
+from trendlake.operators.warehouse_reports import reconcile
 from trendlake.plans import export as EX
 from trendlake.plans import refine as RF
 from trendlake.plans import runs as RUN
@@ -68,6 +69,31 @@ def test_export_reads_back_as_the_tables(spark, backfilled):
         assert back.exceptAll(normalized).count() == 0 and normalized.exceptAll(back).count() == 0, table
 
 
+def test_a_stopped_export_leaves_no_visible_folder(spark, backfilled, tmp_path):
+    job, dates = backfilled
+
+    class StopsAtComments:
+        def read(self, table):
+            if table == "comments":
+                raise OSError("made up for the test: the store is gone")
+            return job.stores.warehouse.read(table)
+
+    with pytest.raises(OSError):
+        EX.export_snapshot(spark, StopsAtComments(), f"{tmp_path}/v1", dates[-1])
+    assert list(tmp_path.iterdir()) == []
+    EX.export_snapshot(spark, job.stores.warehouse, f"{tmp_path}/v1", dates[-1])
+    assert {x.name for x in (tmp_path / "v1").iterdir() if x.suffix == ".csv"} == {f"{t}.csv" for t in WH.TABLE_ORDER}
+    with pytest.raises(FileExistsError):
+        EX.export_snapshot(spark, job.stores.warehouse, f"{tmp_path}/v1", dates[-1])
+
+
+def test_an_undisturbed_backfill_reconciles(backfilled):
+    job, _ = backfilled
+    found = {x.table_name: x for x in reconcile(job.stores.lake, job.stores.warehouse).collect()}
+    assert found.keys() == set(WH.TABLE_ORDER)
+    assert all(x.missing_keys == 0 and x.lake_keys > 0 for x in found.values())
+
+
 def test_old_run_replay_moves_comments_back_and_leaves_the_warehouse(spark, backfilled):
     job, dates = backfilled
     old = dates[len(dates) // 3]

@@ -113,7 +113,7 @@ def first_map_entry(m: Column | str) -> Column:
 
 
 DURATION_DAYS = r"(?i)(\d+)D"
-DURATION_CLOCK = r"(?i)T(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)S)?"
+DURATION_CLOCK = r"(?i)T(?=\d+[HMS])(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)S)?"
 
 
 def duration_seconds(text: Column | str) -> Column:

@@ -17,6 +17,7 @@ from trendlake.functions import columns as C
 from trendlake.functions.dates import require_run_date
 from trendlake.operators import flatten as FL
 from trendlake.operators.relational import best_row_per_key, rows_with_new_keys
+from trendlake.operators.warehouse_reports import category_performance
 from trendlake.plans import export as EX
 from trendlake.plans import refine as RF
 from trendlake.plans import runs as RUN
@@ -138,6 +139,13 @@ def warehouse_run(spark: SparkSession, tables_dir: str, run_date: str = "2025-08
     return spark.createDataFrame(added, "table_name string, rows_added bigint")
 
 
+def category_performance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run, region and category, charted videos, views and like rate from the warehouse after every run."""
+    job = JobContext(spark, tables_dir, "category-report")
+    job.replay(["regions", "categories", "videos"], ["regions", "categories", "videos", "video_stats"])
+    return category_performance(*(job.stores.warehouse.read(x) for x in ("regions", "categories", "videos", "video_stats")))
+
+
 # ---- whole runs ----------------------------------------------------------------------
 
 

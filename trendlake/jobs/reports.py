@@ -7,13 +7,18 @@ They pin the session to UTC first, since every ``_utc`` column depends on it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake import session
 from trendlake.functions import columns as C
+from trendlake.functions.dates import require_run_date
 from trendlake.operators import comments as CM
 from trendlake.operators import flatten as FL
+from trendlake.operators import forecast as FC
+from trendlake.operators import overlap as OV
 from trendlake.operators import quality as Q
 from trendlake.operators import regions as R
 from trendlake.operators import snapshots as SN
@@ -238,14 +243,18 @@ def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.data_quality_report(t.video_charts(), t.comment_threads())
 
 
-def quarantine_invalid_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Chart rows that cannot form a snapshot, with a reason."""
-    return Q.quarantine_invalid_videos(_tables(spark, tables_dir).video_charts())
+def quarantine_invalid_videos(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Chart rows that cannot form a snapshot, with a reason; both they and the other rows are stored in ``folder``."""
+    charts = _tables(spark, tables_dir).video_charts()
+    split = Q.store_split(charts, Q.video_quarantine_rules(), folder or session.new_work_dir(spark, "quarantine-videos"))
+    return Q.invalid_videos(split.quarantined)
 
 
-def quarantine_invalid_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Comment rows that cannot be keyed or attributed, with a reason."""
-    return Q.quarantine_invalid_comments(_tables(spark, tables_dir).comment_threads())
+def quarantine_invalid_comments(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Comment rows that cannot be keyed or attributed, with a reason; both they and the other rows are stored in ``folder``."""
+    comments = _tables(spark, tables_dir).comment_threads()
+    split = Q.store_split(comments, Q.comment_quarantine_rules(), folder or session.new_work_dir(spark, "quarantine-comments"))
+    return Q.invalid_comments(split.quarantined)
 
 
 def duplicate_landing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -289,3 +298,21 @@ def channel_region_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
 def comment_like_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per comment, the change of its like count between consecutive runs that hold it."""
     return CM.comment_like_growth(FL.flatten_comments(_tables(spark, tables_dir).comment_threads()))
+
+
+def channel_audience_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pair of channels, how many comment authors they share, and their share of the joint audience."""
+    return OV.channel_audience_overlap(_tables(spark, tables_dir).comment_threads())
+
+
+def region_chart_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pair of regions, how alike their charts are and which picks up shared videos first."""
+    return OV.region_chart_similarity(_series(_tables(spark, tables_dir)))
+
+
+def forecast_view_counts(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
+    """Per charting video of ``run_date``, by default the latest run, its view count as forecast from earlier runs."""
+    t = _tables(spark, tables_dir)
+    dates = t.video_charts().select(C.run_date("file_path").alias("run_date"))
+    latest = dates.agg(F.max("run_date")).first()[0] if run_date is None else dt.date.fromisoformat(require_run_date(run_date))
+    return FC.forecast_view_counts(_series(t), latest or dt.date(1970, 1, 1))

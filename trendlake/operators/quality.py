@@ -7,6 +7,8 @@ landed item, so "distinct rows" is counted on that pair.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from trendlake.operators.flatten import flatten_categories
 from trendlake.operators.snapshots import count_if
 
 # A well-formed ISO-8601 duration of days and time parts, case-sensitive.
-DURATION_SHAPE = r"^P([0-9]+D)?(T([0-9]+H)?([0-9]+M)?([0-9]+S)?)?$"
+DURATION_SHAPE = r"^P([0-9]+D)?(T([0-9]+H)?([0-9]+M)?([0-9]+S)?)?\z"
 
 
 def landed_file_manifest(video_charts: DataFrame, comment_threads: DataFrame, category_lists: DataFrame) -> DataFrame:
@@ -163,19 +165,30 @@ def comment_quarantine_rules() -> list[tuple[str, Column]]:
     ]
 
 
-def split_by_rules(items: DataFrame, rules: list[tuple[str, Column]]) -> tuple[DataFrame, DataFrame]:
-    """Distinct items split into (passing rows unchanged, failing rows with ``reason``)."""
-    judged = items.withColumn("reason", _first_failure(rules))
-    place = ["file_path", "position"]
-    passing = judged.where(F.col("reason").isNull()).drop("reason").dropDuplicates(place)
-    failing = judged.where(F.col("reason").isNotNull()).dropDuplicates(place)
-    return passing, failing
+@dataclass
+class Split:
+    """Stored landed items: those that passed, unchanged, and those that broke a rule, with ``reason``."""
+
+    passed: DataFrame
+    quarantined: DataFrame
+
+
+def store_split(items: DataFrame, rules: list[tuple[str, Column]], folder: str) -> Split:
+    """Store each distinct item under ``folder`` as passed or quarantined, and read both back.
+
+    One job writes both outputs, so the items are read and judged once.  The
+    refine stage goes on with the passed items.
+    """
+    judged = items.dropDuplicates(["file_path", "position"]).withColumn("reason", _first_failure(rules))
+    outcome = F.when(F.col("reason").isNull(), F.lit("passed")).otherwise(F.lit("quarantined"))
+    judged.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(folder)
+    stored = items.sparkSession.read.schema(judged.schema.add("outcome", "string")).parquet(folder)
+    return Split(stored.where("outcome = 'passed'").select(*items.columns), stored.where("outcome = 'quarantined'").drop("outcome"))
 
 
-def quarantine_invalid_videos(video_charts: DataFrame) -> DataFrame:
-    """Chart rows that cannot form a valid snapshot, with the first rule they break."""
-    _, failing = split_by_rules(video_charts, video_quarantine_rules())
-    return failing.select(
+def invalid_videos(quarantined: DataFrame) -> DataFrame:
+    """Quarantined chart items with their place and the first rule they break."""
+    return quarantined.select(
         "file_path",
         "position",
         C.run_date("file_path").alias("run_date"),
@@ -185,10 +198,9 @@ def quarantine_invalid_videos(video_charts: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_invalid_comments(comment_threads: DataFrame) -> DataFrame:
-    """Comment rows that cannot be keyed or attributed, with the first rule they break."""
-    _, failing = split_by_rules(comment_threads, comment_quarantine_rules())
-    return failing.select(
+def invalid_comments(quarantined: DataFrame) -> DataFrame:
+    """Quarantined comment items with their place and the first rule they break."""
+    return quarantined.select(
         "file_path",
         "position",
         C.run_date("file_path").alias("run_date"),

@@ -15,10 +15,12 @@ task, for consumers that accept a folder.
 from __future__ import annotations
 
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trendlake.functions.dates import require_run_date
+from trendlake.plans.parallel import run_together
 from trendlake.plans.store import Warehouse, FileSystemHelper
 from trendlake.plans.warehouse import TABLE_ORDER
 
@@ -62,10 +64,22 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
 def export_snapshot(
     spark: SparkSession, warehouse: Warehouse, export_dir: str, run_date: str, single_file: bool = True
 ) -> list[tuple[str, str, str]]:
-    """Export all five tables into a fresh ``export_dir``; returns (table, file name, path)."""
+    """Publish all five tables as the new folder ``export_dir``; returns (table, file name, path).
+
+    The files are written side by side into a hidden folder, which is renamed
+    once all are complete: readers see the whole export or none of it.  On
+    object stores a rename is a copy; there, publish to a store that renames.
+    """
     require_run_date(run_date)
-    out = []
-    for table in TABLE_ORDER:
-        path = write_csv(warehouse.read(table), export_dir, table, single_file)
-        out.append((table, f"{table}.csv", path))
-    return out
+    files = FileSystemHelper(spark)
+    target = export_dir.rstrip("/")
+    if files.exists(target):
+        raise FileExistsError(f"{target} already exists")
+    parent, name = target.rsplit("/", 1)
+    hidden = f"{parent}/_publishing-{name}-{uuid.uuid4().hex[:12]}"
+    try:
+        run_together([partial(write_csv, warehouse.read(table), hidden, table, single_file) for table in TABLE_ORDER])
+        files.rename(hidden, target)
+    finally:
+        files.remove_own(hidden)
+    return [(table, f"{table}.csv", f"{target}/{table}.csv") for table in TABLE_ORDER]
