@@ -4,6 +4,8 @@ import datetime as dt
 import itertools
 import math
 import random
+from collections import Counter
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +16,8 @@ from trendlake.operators import snapshots as SN
 from trendlake.operators.forecast import forecast_view_counts
 from trendlake.operators.overlap import channel_audience_overlap, pairs_sharing_members
 from trendlake.operators.warehouse_reports import category_performance
+from trendlake.plans.store import ParquetWarehouse
+from trendlake.plans.versions import publish_version, published, version_history
 from trendlake.sources.landed import LandedTables
 
 
@@ -92,3 +96,36 @@ def test_repeated_dimension_rows_double_nothing(spark):
 def test_a_folder_of_empty_charts_has_no_forecast(spark, data_root, tmp_path):
     spark.read.parquet(f"{data_root}/odd/video_charts.parquet").limit(0).write.parquet(f"{tmp_path}/video_charts.parquet")
     assert reports.forecast_view_counts(spark, str(tmp_path)).count() == 0
+
+
+def test_terms_that_rise(spark, data_root):
+    import regex
+
+    term = regex.compile(r"[\p{L}\p{Nd}][\p{L}\p{Nd}\p{M}]*")
+    runs = {}
+    for path, video, title in spark.read.parquet(f"{data_root}/odd/video_charts.parquet").select("file_path", "id", "snippet.title").collect():
+        videos = runs.setdefault(path.split("/")[1], {})
+        if video is not None and title is not None:
+            videos.setdefault(video, set()).update(term.findall(title.lower()))
+    expected = set()
+    for before, run in itertools.pairwise(sorted(runs)):
+        old, new = (Counter(t for terms in runs[d].values() for t in terms) for d in (before, run))
+        rise = {t: Fraction(n, len(runs[run])) - Fraction(old[t], max(1, len(runs[before]))) for t, n in new.items()}
+        best = sorted((t for t in rise if rise[t] > 0), key=lambda t: (-rise[t], t.encode()))[:20]
+        expected |= {(run, i, t, new[t], round(new[t] / len(runs[run]), 9), round(float(rise[t]), 9)) for i, t in enumerate(best, 1)}
+    found = {(str(x[0]), *x[1:4], round(x[4], 9), round(x[5], 9)) for x in reports.trending_title_terms(spark, f"{data_root}/odd").collect()}
+    assert found == expected and len(found) > 100
+
+
+def test_versions_are_whole_and_never_change(spark, tmp_path):
+    root, warehouse = f"file://{tmp_path}/public data", ParquetWarehouse(spark, f"file://{tmp_path}/warehouse")
+    warehouse.create_all()
+    assert published(spark, root) == []
+    for day, name in (("2025-01-01", 'A "quoted"\nname'), ("2025-01-08", " B ")):
+        warehouse.append("regions", spark.createDataFrame([(day[-2:], name)], "region_code string, region_name string"))
+        publish_version(spark, warehouse, root, day)
+    rows = {(x.version, x.table_name): tuple(x)[2:] for x in version_history(spark, root).collect()}
+    assert published(spark, root) == [1, 2] and len(rows) == 10
+    assert rows[1, "regions"] == (dt.date(2025, 1, 1), "Upload recent data for date: 2025-01-01", 1, 1)
+    assert rows[2, "regions"] == (dt.date(2025, 1, 8), "Upload recent data for date: 2025-01-08", 2, 1)
+    assert rows[2, "comments"][2:] == (0, 0)

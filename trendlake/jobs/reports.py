@@ -22,6 +22,7 @@ from trendlake.operators import overlap as OV
 from trendlake.operators import quality as Q
 from trendlake.operators import regions as R
 from trendlake.operators import snapshots as SN
+from trendlake.operators import titles as TI
 from trendlake.operators.relational import union_global_member as _union_global_member
 from trendlake.sources.landed import LandedTables
 
@@ -316,3 +317,8 @@ def forecast_view_counts(spark: SparkSession, tables_dir: str, run_date: str | N
     dates = t.video_charts().select(C.run_date("file_path").alias("run_date"))
     latest = dates.agg(F.max("run_date")).first()[0] if run_date is None else dt.date.fromisoformat(require_run_date(run_date))
     return FC.forecast_view_counts(_series(t), latest or dt.date(1970, 1, 1))
+
+
+def trending_title_terms(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """Per run, the n title terms whose share of charting videos rose most since the run before."""
+    return TI.trending_title_terms(_tables(spark, tables_dir).video_charts(), n)

@@ -23,7 +23,9 @@ from trendlake.functions.dates import require_run_date
 from trendlake.plans.parallel import run_together
 from trendlake.plans.store import Warehouse, FileSystemHelper
 from trendlake.plans.warehouse import TABLE_ORDER
+from trendlake.sources.envelopes import filesystem_for
 
+NOTES_FILE = "notes.txt"
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -62,10 +64,12 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def export_snapshot(
-    spark: SparkSession, warehouse: Warehouse, export_dir: str, run_date: str, single_file: bool = True
+    spark: SparkSession, warehouse: Warehouse, export_dir: str, run_date: str, single_file: bool = True, notes: str | None = None
 ) -> list[tuple[str, str, str]]:
     """Publish all five tables as the new folder ``export_dir``; returns (table, file name, path).
 
+    ``notes`` go into a text file beside the tables.
+
     The files are written side by side into a hidden folder, which is renamed
     once all are complete: readers see the whole export or none of it.  On
     object stores a rename is a copy; there, publish to a store that renames.
@@ -79,6 +83,10 @@ def export_snapshot(
     hidden = f"{parent}/_publishing-{name}-{uuid.uuid4().hex[:12]}"
     try:
         run_together([partial(write_csv, warehouse.read(table), hidden, table, single_file) for table in TABLE_ORDER])
+        if notes is not None:
+            filesystem, folder = filesystem_for(hidden)
+            with filesystem.open_output_stream(f"{folder}/{NOTES_FILE}") as out:
+                out.write(notes.encode())
         files.rename(hidden, target)
     finally:
         files.remove_own(hidden)
