@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.llm.anchors import mixed, span_hashes, word_units
-from trendlake.llm.arrow_tasks import checkpointed, in_whole_groups, stable_rows, text_blocks
+from trendlake.llm.arrow_tasks import broadcast_if_small, checkpointed, in_whole_groups, row_key, stable_rows, text_blocks, without_rows
 
 SHINGLE_WORDS = 5
 HASHES, BAND = 128, 4
@@ -216,12 +216,13 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """One row per document: doc_id, text_hash, class_id, n_copies and n_links.
+    """One row per document: doc_id, text_hash, class_id, n_copies, n_links and class.
 
     Two documents are linked if the Jaccard similarity of their sets of
     five-word shingles is ``threshold`` or more.  ``n_links`` counts a
     document's links, ``n_copies`` the documents with its very set, itself
     included; ``class_id`` is the smallest doc_id that links connect it with.
+    ``class`` tells classes apart even where doc_ids repeat or are null.
     Texts under five words are one shingle.  Documents without words, null
     texts included, link to nothing.  Repeated rows are copies.
     """
@@ -258,7 +259,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     counted = links.groupBy("node").agg(F.sum("links").alias("links"))
     placed = nodes.select("node", "copies", "doc").join(counted, "node", "left").join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = placed.groupBy("root").agg(F.min("doc").alias("class_id"))
-    classes = placed.join(smallest, "root").select("node", "class_id", "copies", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"))
+    classes = placed.join(smallest, "root").select("node", "root", "class_id", "copies", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"))
     known = F.when(F.col("doc") != (1 << 63) - 1, F.col("doc"))
     return sets.select("doc", "text_hash", "node").join(classes, "node", "left").select(
         known.alias("doc_id"),
@@ -266,4 +267,22 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
         F.coalesce("class_id", known).alias("class_id"),
         F.coalesce("copies", F.lit(1)).alias("n_copies"),
         F.coalesce("links", F.lit(0)).alias("n_links"),
+        F.coalesce("root", F.xxhash64("doc", "text_hash")).alias("class"),
     )
+
+
+def one_of_each_class(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """``docs`` with a single row of each class: the one with the smallest doc_id, null last, then the smallest text hash.
+
+    Rows that agree in both are repeats, of which one stays.
+    """
+    key = F.struct(F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc"), "text_hash")
+    rows = checkpointed(near_duplicate_classes(docs, threshold).select("class", key.alias("key")))
+    first = rows.groupBy("class").agg(F.min("key").alias("first"))
+    others = rows.join(first, "class").where("key != first").select("key.*")
+    repeated = checkpointed(rows.groupBy("key").count().where("count > 1").join(first, F.col("key") == F.col("first")).select("key.*"))
+    out = without_rows(docs, others.unionByName(repeated))
+    if repeated.isEmpty():
+        return out
+    keyed = docs.select(*row_key(), F.struct("*").alias("all")).join(broadcast_if_small(repeated), ["doc", "text_hash"], "left_semi")
+    return out.unionByName(keyed.dropDuplicates(["doc", "text_hash"]).select("all.*"))
