@@ -11,39 +11,37 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.llm.arrow_tasks import row_key, without_rows
 from trendlake.llm.decontamination import without_benchmark
 from trendlake.llm.mixing import mixed_to_targets
-from trendlake.llm.near_duplicates import near_duplicate_classes
+from trendlake.llm.near_duplicates import one_of_each_class
 from trendlake.llm.quality import quality_verdicts
 from trendlake.llm.sharding import balanced_shards
 from trendlake.session import shared_root
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents that fail the quality rules."""
-    return quality_verdicts(docs).where("kept").select(docs.columns)
+    """Drops documents that fail the quality rules; null and empty texts fail, repeated rows share their fate."""
+    return quality_verdicts(docs.select("text", "lang", F.struct("*").alias("row"))).where("kept").select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the smallest doc_id of every group of near duplicates."""
-    classes = near_duplicate_classes(docs)
-    return without_rows(docs, classes.where("doc_id != class_id").select(F.col("doc_id").alias("doc"), "text_hash"))
+    """Keeps the smallest doc_id, null last, of every group of near duplicates, and one of repeated rows."""
+    return one_of_each_class(docs)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents that hold passages of the benchmark."""
+    """Drops documents that hold passages of the benchmark; null and empty texts hold none."""
     return without_benchmark(docs, spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeats or leaves out documents until every source has its target share of words."""
-    copies = F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))
-    return mixed_to_targets(docs).where("copies > 0").select(*docs.columns, copies.alias("_copy")).select(docs.columns)
+    """Repeats or leaves out documents until every source has its target share of words; null is a source, a null text has no words."""
+    mixed = mixed_to_targets(docs.select("doc_id", "source", "text", F.struct("*").alias("row"))).where("copies > 0")
+    return mixed.select("row", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("row.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Adds a shard and a slot in it to every document, copies of a text on one shard."""
+    """Adds a shard and a slot in it to every document, in place of columns so named; copies of a text, null ones too, share a shard."""
     return balanced_shards(docs, F.xxhash64("text"))
 
 
