@@ -139,8 +139,11 @@ class LakeStore:
 
         A dynamic partition overwrite: Spark stages the output and swaps in
         only the partitions present in ``rows`` when the job commits, so the
-        rows may be computed from those very partitions, a failed job leaves
-        the table as it was, and every other partition is untouched.
+        rows may be computed from those very partitions, a job that fails
+        before its commit leaves the table as it was, and every other
+        partition is untouched.  The commit replaces one partition after the
+        other; if the driver stops during it, one may be missing, and the run
+        dates being written have to be refined again.
         Partitions listed in ``emptied`` lose all their rows.
         """
         cols = self.schema(table).fieldNames()
