@@ -81,8 +81,12 @@ def export_snapshot(
         raise FileExistsError(f"{target} already exists")
     parent, name = target.rsplit("/", 1)
     hidden = f"{parent}/_publishing-{name}-{uuid.uuid4().hex[:12]}"
+
+    def write_table(table: str) -> str:
+        return write_csv(warehouse.read(table), hidden, table, single_file)
+
     try:
-        run_together([partial(write_csv, warehouse.read(table), hidden, table, single_file) for table in TABLE_ORDER])
+        run_together([partial(write_table, table) for table in TABLE_ORDER])
         if notes is not None:
             filesystem, folder = filesystem_for(hidden)
             with filesystem.open_output_stream(f"{folder}/{NOTES_FILE}") as out:
