@@ -124,6 +124,16 @@ def test_versions_are_whole_and_never_change(spark, tmp_path):
     for day, name in (("2025-01-01", 'A "quoted"\nname'), ("2025-01-08", " B ")):
         warehouse.append("regions", spark.createDataFrame([(day[-2:], name)], "region_code string, region_name string"))
         publish_version(spark, warehouse, root, day)
+
+    class StopsAfterTwoTables:
+        def read(self, table):
+            if table not in ("regions", "categories"):
+                raise ConnectionError("made up for the test: the table cannot be read")
+            return warehouse.read(table)
+
+    with pytest.raises(ConnectionError):
+        publish_version(spark, StopsAfterTwoTables(), root, "2025-01-15")
+    assert {x.name for x in (tmp_path / "public data").iterdir()} == {"v00001", "v00002"}
     rows = {(x.version, x.table_name): tuple(x)[2:] for x in version_history(spark, root).collect()}
     assert published(spark, root) == [1, 2] and len(rows) == 10
     assert rows[1, "regions"] == (dt.date(2025, 1, 1), "Upload recent data for date: 2025-01-01", 1, 1)
