@@ -46,3 +46,20 @@ def test_replaced_words_do_not_hide_a_passage(spark):
     assert clean.count() == len(rows) - len(leaks)
     assert without_benchmark(docs.limit(0), benchmark).count() == 0
     assert without_benchmark(docs, benchmark.limit(0)).count() == len(rows)
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    items = {1: "What is the capital of France?", 2: "法国的首都是哪里？它有多少人口？", 3: "Paris", 4: "name four red birds", 5: "Paris", 6: "!?"}
+    texts = {
+        1: "He asked: what is the capital of france, and left.",
+        2: "问题：法国的首都是哪里？它有多少人口？答案在后面。",
+        3: "Paris is a city. What is the capital of Spain?",
+        4: "paris!",
+        5: "name four. Red birds name four red",
+        6: "Name four red birds",
+        7: "法国的首都有多少人口",
+        8: "?!",
+    }
+    docs = spark.createDataFrame([*texts.items(), (9, None)], "doc_id long, text string")
+    out = benchmark_overlaps(docs, spark.createDataFrame(list(items.items()), "item_id long, text string")).collect()
+    assert sorted((r["doc"], r["item_id"], r["position"], r["n_equal"]) for r in out) == [(1, 1, 2, 6), (2, 2, 2, 14), (4, 3, 0, 1), (4, 5, 0, 1), (5, 4, 0, 4), (6, 4, 0, 4)]

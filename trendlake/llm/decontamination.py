@@ -2,14 +2,13 @@
 
 Seeds are hashes of six tokens picked by a fixed mask, so tokens at the mask's
 gaps may differ.  Two masks suffice for any 13 tokens of which at most two are
-replaced.  Seeds that a document shares with a benchmark item line the two up;
-the overlap is then compared token by token around the hit.
+replaced.  Items too short for a mask are hashed whole.  Seeds that a document
+shares with a benchmark item line the two up; the overlap is then compared
+token by token around the hit.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,27 +16,33 @@ from trendlake.llm.arrow_tasks import broadcast_if_small, checkpointed, evaluate
 
 MASKS = ("1111011", "111010011")
 OVERLAP, REPLACED = 13, 2
+#: Items of fewer tokens say too little to be found inside a text; they match a text that says nothing else.
+FEWEST_INSIDE = 4
+#: Characters of all items up to which their tokens are sent to every executor.
+BROADCAST_CHARACTERS = 16_000_000
+#: Scripts written without spaces between words: each character is a token.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+BETWEEN_TOKENS = rf"[^\p{{L}}\p{{M}}\p{{N}}]+|(?<={UNSPACED})|(?={UNSPACED})"
 
 
 def tokens(text: str) -> Column:
-    """Lower-case runs of letters and digits."""
-    return F.array_remove(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[^\p{L}\p{M}\p{N}]+"), "")
-
+    """Lower-case runs of letters and digits; single characters in scripts without spaces."""
+    return F.array_remove(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), BETWEEN_TOKENS), "")
 
-def seeds(words: Column) -> Column:
-    """(seed, at) for each mask at each place of the tokens ``words``."""
 
-    def hashed(number: int, hashes: Column) -> Callable[[Column], Column]:
-        picked = [at for at, bit in enumerate(MASKS[number]) if bit == "1"]
-        return lambda i: F.struct(F.xxhash64(F.lit(number), *(hashes[i + at] for at in picked)).alias("seed"), i.alias("at"))
+def seeds(words: Column, short: list[int]) -> Column:
+    """(seed, at) for each mask at each place of the tokens ``words``, and for runs of each length in ``short``."""
+    none = F.array().cast("array<struct<seed:bigint,at:int>>")
 
-    def masked(hashes: Column) -> Column:
-        none = F.array().cast("array<struct<seed:bigint,at:int>>")
-        fits = [F.size(hashes) >= len(mask) for mask in MASKS]
-        found = [F.transform(F.sequence(F.lit(0), F.size(hashes) - len(mask)), hashed(number, hashes)) for number, mask in enumerate(MASKS)]
-        return F.concat(*(F.when(fit, x).otherwise(none) for fit, x in zip(fits, found, strict=True)))
+    def picked(hashes: Column, mask: str) -> Column:
+        chosen = [at for at, bit in enumerate(mask) if bit == "1"]
+        seed = lambda i: F.struct(F.xxhash64(F.lit(mask), *(hashes[i + at] for at in chosen)).alias("seed"), i.alias("at"))
+        room = F.size(hashes) - len(mask)
+        fits = room == 0 if len(mask) < FEWEST_INSIDE else room >= 0
+        return F.when(fits, F.transform(F.sequence(F.lit(0), room), seed)).otherwise(none)
 
-    return evaluated_once(F.transform(words, lambda token: F.xxhash64(token)), masked)
+    masks = [*MASKS, *("1" * length for length in short)]
+    return evaluated_once(F.transform(words, lambda token: F.xxhash64(token)), lambda hashes: F.concat(*(picked(hashes, mask) for mask in masks)))
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -46,29 +51,42 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     An overlap is 13 tokens of which at most two differ, or the whole of a
     shorter item word for word; ``position`` is the token of the text (from 0) at which
     the item would start, ``n_equal`` the item's tokens that agree there.
-    Items under seven tokens hold no seed and are not searched.  Null texts
-    are empty.
+    Items of under four tokens count only where they are the whole text, and
+    items without tokens never.  Null texts are empty.
     """
     texts = stable_rows(docs)
-    items = checkpointed(benchmark.select("item_id", tokens("text").alias("item")).distinct())
-    wanted = checkpointed(items.select("item_id", "item", F.explode(seeds(F.col("item"))).alias("hit")).select("item_id", "item", "hit.*"))
-    found = texts.select("doc", "text_hash", F.explode(seeds(tokens("text"))).alias("hit")).select("doc", "text_hash", F.col("hit.seed").alias("seed"), F.col("hit.at").alias("found_at"))
-    lined_up = found.join(broadcast_if_small(wanted), "seed").select("doc", "text_hash", "item_id", "item", (F.col("found_at") - F.col("at")).alias("position"))
+    items = benchmark.select("item_id", tokens("text").alias("item")).distinct().where("size(item) > 0")
+    items = checkpointed(items.select(F.monotonically_increasing_id().alias("number"), "item_id", "item", F.size("item").alias("length")))
+    shortest_mask = min(map(len, MASKS))
+    short = sorted(row["length"] for row in items.where(F.col("length") < shortest_mask).select("length").distinct().collect())  # under seven rows
+    own = seeds(F.col("item"), [])
+    for length in short:  # a short item has one seed, that of all its tokens
+        own = F.when(F.col("length") == length, seeds(F.col("item"), [length])).otherwise(own)
+    wanted = checkpointed(items.select("number", "length", F.explode(own).alias("hit")).select("number", "length", "hit.*"))
+    found = texts.select("doc", "text_hash", F.explode(seeds(tokens("text"), short)).alias("hit")).select("doc", "text_hash", F.col("hit.seed").alias("seed"), F.col("hit.at").alias("found_at"))
+    lined_up = found.join(broadcast_if_small(wanted), "seed").select("doc", "text_hash", "number", "length", (F.col("found_at") - F.col("at")).alias("position"))
     # An item lined up at one place by many seeds is compared once.
-    places = lined_up.distinct().groupBy("doc", "text_hash").agg(F.collect_list(F.struct("item_id", "item", "position")).alias("places"))
+    places = lined_up.distinct().groupBy("doc", "text_hash").agg(F.collect_list(F.struct("number", "length", "position")).alias("places"))
     beside = texts.join(places, ["doc", "text_hash"]).dropDuplicates(["doc", "text_hash"])
 
-    def agreeing(own: Column) -> Column:
+    def cut_out(words: Column) -> Column:
+        start = lambda place: F.greatest(place["position"], F.lit(0))
         return F.transform(
             "places",
             lambda place: F.struct(
-                place["item_id"].alias("item_id"),
+                place["number"].alias("number"),
                 place["position"].alias("position"),
-                F.transform(place["item"], lambda token, i: ((place["position"] + i >= 0) & F.get(own, place["position"] + i).eqNullSafe(token)).cast("int")).alias("equal"),
+                F.slice(words, start(place) + 1, place["position"] + place["length"] - start(place)).alias("words"),
             ),
         )
 
-    compared = beside.select("doc", "text_hash", F.explode(evaluated_once(tokens("text"), agreeing)).alias("place")).select("doc", "text_hash", "place.*")
+    passages = beside.select("doc", "text_hash", F.explode(evaluated_once(tokens("text"), cut_out)).alias("place")).select("doc", "text_hash", "place.*")
+    characters = items.agg(F.sum(F.length(F.array_join("item", " ")))).first()[0] or 0
+    told = items.select("number", "item_id", "item")
+    compared = passages.join(F.broadcast(told) if characters <= BROADCAST_CHARACTERS else told, "number")
+    before = F.greatest(-F.col("position"), F.lit(0))  # the item's tokens that would stand before the text
+    equal = F.transform("item", lambda token, i: ((i >= before) & F.get("words", i - before).eqNullSafe(token)).cast("int"))
+    compared = compared.select("doc", "text_hash", "item_id", "position", equal.alias("equal"))
     enough = evaluated_once(F.col("equal"), lambda equal: F.exists(F.sequence(F.lit(1), F.greatest(F.size(equal) - OVERLAP + 1, F.lit(1))), lambda i: F.aggregate(F.slice(equal, i, OVERLAP), F.lit(0), lambda n, x: n + x) >= F.when(F.size(equal) < OVERLAP, F.size(equal)).otherwise(OVERLAP - REPLACED)))
     overlaps = compared.where(enough).select("doc", "text_hash", "item_id", "position", F.aggregate("equal", F.lit(0), lambda n, x: n + x).alias("n_equal"))
     most = F.max(F.struct("n_equal", -F.col("position"))).alias("most")
