@@ -20,14 +20,17 @@ OVERLAP, REPLACED = 13, 2
 FEWEST_INSIDE = 4
 #: Characters of all items up to which their tokens are sent to every executor.
 BROADCAST_CHARACTERS = 16_000_000
-#: Scripts written without spaces between words: each character is a token.
-UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
-BETWEEN_TOKENS = rf"[^\p{{L}}\p{{M}}\p{{N}}]+|(?<={UNSPACED})|(?={UNSPACED})"
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese have no spaces between words: each character is a token.
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
+BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
 
 
 def tokens(text: str) -> Column:
     """Lower-case runs of letters and digits; single characters in scripts without spaces."""
-    return F.array_remove(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), BETWEEN_TOKENS), "")
+    text = F.coalesce(F.col(text), F.lit(""))
+    words = F.split(F.lower(text), BETWEEN_WORDS)
+    characters = F.split(F.lower(text), rf"{BETWEEN_WORDS}|(?<={UNSPACED})|(?={UNSPACED})")
+    return F.array_remove(F.when(text.rlike(UNSPACED), characters).otherwise(words), "")
 
 
 def seeds(words: Column, short: list[int]) -> Column:
