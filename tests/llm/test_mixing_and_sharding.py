@@ -78,6 +78,20 @@ def test_a_group_larger_than_a_shard_leaves_the_others_whole(spark):
     assert [text for text, n in places.items() if n > 1] == ["hot"]
 
 
+def test_propagation_brings_linked_rows_together(spark):
+    rng = random.Random(8)
+    rows = [(i, f"pair{i // 2}" if i < 400 else f"t{i}", rng.choice([None, *(f"thread{n}" for n in range(60))])) for i in range(1600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, thread string")
+    cut = {}
+    for rounds in (0, 4):
+        out = balanced_shards(docs, F.xxhash64("text"), shards=8, rounds=rounds, also=(F.col("thread"),)).collect()
+        sizes = Counter(r["shard"] for r in out)
+        assert sorted(r["doc_id"] for r in out) == list(range(1600)) and set(sizes.values()) == {200}
+        assert len({(r["text"], r["shard"]) for r in out}) == 1400  # copies share a shard
+        cut[rounds] = len({(r["thread"], r["shard"]) for r in out if r["thread"]}) - 60
+    assert cut[4] < 0.75 * cut[0], cut
+
+
 def test_few_or_no_rows(spark):
     schema = "doc_id long, source string, text string"
     for rows in ([], [(1, None, None)], [(1, "a", "x y"), (2, "a", "x y")]):

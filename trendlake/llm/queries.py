@@ -38,7 +38,10 @@ def suffix_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def balanced_sharding(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents on 40 shards of equal row counts, copies of a text together where a shard can hold them."""
+    """All documents on 40 shards of equal row counts, copies of a text together where a shard can hold them.
+
+    Longer texts that open alike, as revisions of one text do, are drawn to the same shard.
+    """
     text = F.coalesce("text", F.lit(""))
     docs = table(spark, tables_dir, "documents").select(
         "doc_id",
@@ -46,8 +49,9 @@ def balanced_sharding(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.crc32(text.cast("binary")).alias("text_crc32"),
         F.xxhash64(text).alias("text_hash"),
         F.lit("rows").alias("law"),
+        F.when(F.length(text) > 200, F.xxhash64(F.substring(text, 1, 200))).alias("opening"),
     )
-    out = balanced_shards(docs, F.struct("text_hash", "size", "text_crc32"), shards=40)
+    out = balanced_shards(docs, F.struct("text_hash", "size", "text_crc32"), shards=40, also=(F.col("opening"),))
     return out.select("doc_id", "size", "text_crc32", "law", "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 

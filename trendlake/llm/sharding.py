@@ -3,8 +3,8 @@
 Balanced label propagation: documents start spread evenly; in each round they
 wish to join the shard where most of their neighbours are.  Quotas admit as
 many as leave in exchange plus what room is left, so sizes stay even while
-links stop crossing shards.  Then every group moves whole to the shard that
-holds most of it or, where that is full, to one with room for all of it.
+links stop crossing shards.  Then every group of copies moves whole to the shard
+that holds most of it or, where that is full, to one with room for all of it.
 Documents without links and groups larger than a shard fill the places left.
 """
 
@@ -39,18 +39,20 @@ def draw(salt: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(salt), F.col("row")), F.lit(1 << 20)) / F.lit(float(1 << 20))
 
 
-def propagated(linked: DataFrame, room: int, salt: int) -> DataFrame:
-    """One round: ``linked`` (row, link, shard) with rows moved towards their neighbours, ``room`` places per shard."""
-    votes = linked.groupBy("link", "shard").agg(F.count("*").alias("n"))
-    wish = votes.groupBy("link").agg(F.max(F.struct("n", F.xxhash64(F.lit(salt), F.col("link"), F.col("shard")).alias("tie"), "shard")).alias("most")).select("link", F.col("most.shard").alias("wish"))
-    moves = votes.join(wish, "link").where("wish != shard").groupBy("shard", "wish").agg(F.sum("n").alias("moving"))
+def propagated(placed: DataFrame, links: DataFrame, room: int, salt: int) -> DataFrame:
+    """One round: ``placed`` (row, shard) with rows moved towards those they share ``links`` (row, link) with, ``room`` places per shard."""
+    votes = links.join(placed, "row").groupBy("link", "shard").agg(F.count("*").alias("n"))
+    leading = votes.groupBy("link").agg(F.max(F.struct("n", F.xxhash64(F.lit(salt), F.col("link"), F.col("shard")).alias("tie"), "shard")).alias("most"))
+    wish = links.join(leading, "link").groupBy("row").agg(F.max("most")["shard"].alias("wish"))
+    wishing = checkpointed(placed.join(wish, "row"))
+    moves = wishing.where("wish != shard").groupBy("shard", "wish").agg(F.count("*").alias("moving"))
     back = moves.select(F.col("shard").alias("wish"), F.col("wish").alias("shard"), F.col("moving").alias("returning"))
-    free = linked.groupBy(F.col("shard").alias("wish")).agg(F.greatest(F.lit(room) - F.count("*"), F.lit(0)).alias("free"))
+    free = placed.groupBy(F.col("shard").alias("wish")).agg(F.greatest(F.lit(room) - F.count("*"), F.lit(0)).alias("free"))
     share = F.col("moving") / F.sum("moving").over(Window.partitionBy("wish"))
     admitted = F.least(F.lit(1.0), (F.least("moving", F.coalesce("returning", F.lit(0))) + F.coalesce("free", F.lit(room)) * share) / F.col("moving"))
     quotas = checkpointed(moves.join(back, ["shard", "wish"], "left").join(free, "wish", "left").select("shard", "wish", admitted.alias("admitted")))
     moved = F.when(draw(salt) < F.col("admitted"), F.col("wish")).otherwise(F.col("shard"))
-    return checkpointed(linked.join(wish, "link").join(broadcast_if_small(quotas), ["shard", "wish"], "left").select("row", "link", moved.alias("shard")))
+    return checkpointed(wishing.join(broadcast_if_small(quotas), ["shard", "wish"], "left").select("row", moved.alias("shard")))
 
 
 def whole_groups(linked: DataFrame, places: list[int], bins: int) -> DataFrame:
@@ -76,27 +78,38 @@ def whole_groups(linked: DataFrame, places: list[int], bins: int) -> DataFrame:
     return out
 
 
-def balanced_shards(docs: DataFrame, link: Column, shards: int = 40, rounds: int = 4) -> DataFrame:
+def balanced_shards(docs: DataFrame, link: Column, shards: int = 40, rounds: int = 4, also: tuple[Column, ...] = ()) -> DataFrame:
     """``docs`` with shard (0 to ``shards`` - 1) and slot (gapless from 0 within its shard), which replace columns so named.
 
-    Rows with equal ``link`` are neighbours; null links nothing.  Row counts
-    of shards differ by one at most.  A group larger than a shard is cut, as
-    it has to be; repeated rows count as rows of their own.
+    Rows with equal ``link`` are neighbours and stay together; rows with an
+    equal value in one of ``also`` are neighbours that come together where
+    quotas allow.  Null links nothing.  Row counts of shards differ by one at
+    most.  A group larger than a shard is cut, as it has to be, and draws
+    nobody; repeated rows count as rows of their own.
     """
-    rows = checkpointed(docs.select(F.monotonically_increasing_id().alias("row"), link.alias("link"), F.struct("*").alias("doc")))
+    keys = [F.when(value.isNotNull(), F.xxhash64(F.lit(number), value)) for number, value in enumerate((link, *also))]
+    rows = checkpointed(docs.select(F.monotonically_increasing_id().alias("row"), F.array(*keys).alias("links"), F.struct("*").alias("doc")))
     total = rows.count()
     bins = max(1, -(-total // (shards * ROWS_PER_BIN)))
     room, extra = divmod(total, shards)
-    groups = rows.where("link is not null").groupBy("link").agg(F.count("*").alias("n")).where(F.col("n").between(2, room + (extra > 0))).select("link")
-    linked = checkpointed(rows.select("row", "link").join(groups, "link").withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int")))
+    places = [room + (shard < extra) for shard in range(shards)]
+    every = rows.select("row", F.posexplode("links").alias("kind", "link")).where("link is not null")
+    groups = every.groupBy("link").agg(F.count("*").alias("n")).where(F.col("n").between(2, max(places))).select("link")
+    links = checkpointed(every.join(groups, "link").select("row", "kind", "link"))
+    placed = checkpointed(links.select("row").distinct().withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int")))
     for salt in range(rounds):
-        linked = propagated(linked, room, salt)
-    homes = whole_groups(linked, [room + (shard < extra) for shard in range(shards)], bins)
-    settled = checkpointed(linked.select("row", "link").join(homes, "link").select("row", "shard"))
+        placed = propagated(placed, links.select("row", "link"), room, salt)
+    together = links.where("kind = 0").select("row", "link").join(placed, "row")
+    settled = checkpointed(together.select("row", "link").join(whole_groups(together, places, bins), "link").select("row", "shard"))
     taken = {shard: n for shard, n in settled.groupBy("shard").count().collect()}  # one row per shard
+    if also:  # rows without copies take what room is left where their neighbours are
+        single = placed.join(links.where("kind = 0").select("row"), "row", "left_anti").withColumn("link", F.col("row"))
+        homes = whole_groups(single, [n - taken.get(shard, 0) for shard, n in enumerate(places)], bins)
+        settled = checkpointed(settled.unionByName(homes.select(F.col("link").alias("row"), "shard")))
+        taken = {shard: n for shard, n in settled.groupBy("shard").count().collect()}  # one row per shard
     ends = [0]
     for shard in range(shards):
-        ends.append(ends[-1] + room + (shard < extra) - taken.get(shard, 0))
+        ends.append(ends[-1] + places[shard] - taken.get(shard, 0))
     others = numbered(rows.select("row").join(settled, "row", "left_anti").withColumn("all", F.lit(0)), "all", "at", bins * shards)
     filled = others.select("row", (F.size(F.filter(F.array(*(F.lit(x) for x in ends[1:])), lambda end: end <= F.col("at")))).cast("int").alias("shard"))
     placed = numbered(settled.unionByName(filled), "shard", "slot", bins)
