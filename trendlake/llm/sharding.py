@@ -55,12 +55,12 @@ def propagated(placed: DataFrame, links: DataFrame, room: int, salt: int) -> Dat
     return checkpointed(wishing.join(broadcast_if_small(quotas), ["shard", "wish"], "left").select("row", moved.alias("shard")))
 
 
-def whole_groups(linked: DataFrame, places: list[int], bins: int) -> DataFrame:
+def whole_groups(linked: DataFrame, places: list[int], bins: int, tries: int = MOST_TRIES) -> DataFrame:
     """The (link, shard) of each group in ``linked`` (row, link, shard) that fits whole into the ``places`` of a shard."""
     most = F.max(F.struct("n", "shard"))["shard"]
     groups = linked.groupBy("link", "shard").agg(F.count("*").alias("n")).groupBy(F.col("link").alias("row")).agg(most.alias("shard"), F.sum("n").alias("n"))
     free, homes = list(places), []
-    for salt in range(MOST_TRIES):
+    for salt in range(tries):
         room = F.array(*(F.lit(n) for n in free))[F.col("shard")]
         tried = checkpointed(numbered(groups, "shard", "at", bins, F.col("n")).select("row", "n", "shard", (F.col("at") + F.col("n") <= room).alias("fits")))
         homes.append(tried.where("fits").select(F.col("row").alias("link"), "shard"))
@@ -104,7 +104,7 @@ def balanced_shards(docs: DataFrame, link: Column, shards: int = 40, rounds: int
     taken = {shard: n for shard, n in settled.groupBy("shard").count().collect()}  # one row per shard
     if also:  # rows without copies take what room is left where their neighbours are
         single = placed.join(links.where("kind = 0").select("row"), "row", "left_anti").withColumn("link", F.col("row"))
-        homes = whole_groups(single, [n - taken.get(shard, 0) for shard, n in enumerate(places)], bins)
+        homes = whole_groups(single, [n - taken.get(shard, 0) for shard, n in enumerate(places)], bins, tries=1)
         settled = checkpointed(settled.unionByName(homes.select(F.col("link").alias("row"), "shard")))
         taken = {shard: n for shard, n in settled.groupBy("shard").count().collect()}  # one row per shard
     ends = [0]
