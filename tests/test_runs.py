@@ -62,11 +62,7 @@ def test_export_reads_back_as_the_tables(spark, backfilled):
     for table in WH.TABLE_ORDER:
         back = EX.read_csv(spark, f"{folder}/{table}.csv", schemas.WAREHOUSE_TABLES[table])
         original = job.stores.warehouse.read(table)
-        # Empty text comes back as null from CSV, so compare with empty text as null.
-        blanks = [F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) if t == "string" else F.col(c)
-                  for c, t in original.dtypes]
-        normalized = original.select(*blanks)
-        assert back.exceptAll(normalized).count() == 0 and normalized.exceptAll(back).count() == 0, table
+        assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0, table
 
 
 def test_a_stopped_export_leaves_no_visible_folder(spark, backfilled, tmp_path):

@@ -1,9 +1,9 @@
 """The export stage: every warehouse table, whole, as one headed CSV file.
 
 CSV follows RFC 4180: fields holding commas, quotes or line breaks are
-quoted, quotes inside are doubled, and outer spaces are kept, so the files
-read back unchanged with ``multiLine`` parsing (empty text may come back as
-null).  The run date is validated but filters nothing.
+quoted, quotes inside are doubled, and outer spaces are kept.  Empty text is
+written as ``""`` and null as nothing, so :func:`read_csv` gives every value
+back unchanged.  The run date is validated but filters nothing.
 
 Publication wants exactly one file per table.  The table is computed in
 parallel and only the final write runs as one task (``repartition(1)``
@@ -58,9 +58,16 @@ def write_csv(df: DataFrame, folder: str, name: str, single_file: bool = True) -
     return target
 
 
-def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read an exported file back with its table schema."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
+# Stands for a missing value while a file is parsed, so that empty text stays apart from null.
+MISSING = "\uffff\ufffe"
+
+
+def read_csv(spark: SparkSession, path: str, schema, strict: bool = False) -> DataFrame:
+    """Read an exported file back with its table schema; ``strict`` fails on other headers and broken lines."""
+    reader = spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").option("nullValue", MISSING)
+    if strict:
+        reader = reader.option("enforceSchema", "false").option("mode", "FAILFAST")
+    return reader.csv(path)
 
 
 def export_snapshot(

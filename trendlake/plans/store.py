@@ -221,6 +221,10 @@ class Warehouse:
     def append(self, table: str, df: DataFrame) -> None:
         self.write(table, df, "append")
 
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Make ``rows``, which may be computed from the table itself, its whole content."""
+        self.write(table, rows.checkpoint(), "overwrite")
+
     steps_root: str | None = None
 
     def step_begun(self, run_date: str, step: str) -> bool:
@@ -268,6 +272,18 @@ class ParquetWarehouse(Warehouse):
     def _write(self, table: str, df: DataFrame, mode: str) -> None:
         df.write.mode(mode).parquet(self.path(table))
 
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Make ``rows``, which may be computed from the table itself, its whole content.
+
+        They are first written to a folder ``_next-<table>-...`` beside the
+        table.  If the driver stops while the table is overwritten, that folder
+        still holds the whole new content.
+        """
+        staged = f"{self.root}/_next-{check_warehouse_table(table)}-{uuid.uuid4().hex[:12]}"
+        schema = schemas.WAREHOUSE_TABLES[table]
+        rows.select(*schema.fieldNames()).write.parquet(staged)
+        self.write(table, self.spark.read.schema(schema).parquet(staged), "overwrite")
+        self.files.remove_own(staged)
 
 
 class JdbcWarehouse(Warehouse):
