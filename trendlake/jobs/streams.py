@@ -21,6 +21,11 @@ from trendlake.streaming import counts as SC
 from trendlake.streaming import refine as SR
 
 
+#: Parquet files a wave arrives in.  A micro-batch rewrites the table partitions it meets, so a
+#: wave takes the same number of micro-batches however many rows it brings.
+FILES_PER_WAVE = 8
+
+
 def arrival_waves(items: DataFrame, waves: int) -> DataFrame:
     """Tag each item with the wave (0-based) its file lands in, by equal spans of landing time."""
     per_file = items.groupBy("file_path").agg(F.max("landed_at").alias("_landed"))
@@ -36,7 +41,7 @@ def _replay(items: DataFrame, waves: int, incoming: str, step) -> None:
     try:
         for wave in range(waves):
             # All rows of one landed file go to one Parquet file, so a micro-batch never holds half a file.
-            wave_rows = tagged.where(F.col("wave") == wave).drop("wave").repartition("file_path")
+            wave_rows = tagged.where(F.col("wave") == wave).drop("wave").repartition(FILES_PER_WAVE, "file_path")
             wave_rows.write.mode("errorifexists").parquet(f"{incoming}/{wave}")
             step()
     finally:
