@@ -90,6 +90,15 @@ class FileSystemHelper:
         return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def by_partition(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt so that each table partition gets few files, and a large one several of even size.
+
+    Without it every task writes a file into every partition, and the table
+    soon consists of more files than rows can justify.
+    """
+    return rows.hint("rebalance", PARTITION_COLUMN)
+
+
 class LakeStore:
     """Lake tables as Parquet (or another file format) folders under one root."""
 
@@ -129,10 +138,11 @@ class LakeStore:
     def write(self, table: str, df: DataFrame, mode: str) -> None:
         """Write a whole table in one of Spark's save modes."""
         check_mode(mode)
-        writer = df.select(*self.schema(table).fieldNames()).write.mode(mode).format(self.fmt)
+        rows = df.select(*self.schema(table).fieldNames())
         if table in PARTITIONED:
-            writer = writer.partitionBy(PARTITION_COLUMN)
-        writer.save(self.path(table))
+            by_partition(rows).write.mode(mode).format(self.fmt).partitionBy(PARTITION_COLUMN).save(self.path(table))
+        else:
+            rows.write.mode(mode).format(self.fmt).save(self.path(table))
 
     def replace_partitions(self, table: str, rows: DataFrame, emptied: Iterable[str] = ()) -> None:
         """Make ``rows`` the whole content of the partitions they fall in.
@@ -148,7 +158,7 @@ class LakeStore:
         """
         cols = self.schema(table).fieldNames()
         (
-            rows.select(*cols)
+            by_partition(rows.select(*cols))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .format(self.fmt)
