@@ -1,13 +1,12 @@
 """Running chart-entry counts per run and region from a stream of landed chart files.
 
-Two streaming queries over the same source keep the counts: one drops
-repeated (run, region, position) keys, the other repeated (run, region,
-video) keys, and each counts what remains per (run, region).  The
-deduplication state lives in the query checkpoints with no watermark, so a
-file that lands days late, or lands twice, still counts exactly once.  That
-state holds one key per chart entry, the same order of size as the chart
-index itself.  Each query rewrites its small result table (one row per chart)
-on every trigger.
+One streaming query keeps both counts: every item gives two keys, its place in
+the chart and its video, and the query drops repeated keys and counts what
+remains per (run, region).  The deduplication state lives in the query
+checkpoint with no watermark, so a file that lands days late, or lands twice,
+still counts exactly once.  That state holds two keys per chart entry, the same
+order of size as the chart index itself.  The query rewrites its small result
+table (one row per chart) on every trigger.
 """
 
 from __future__ import annotations
@@ -28,20 +27,15 @@ def chart_keys(items: DataFrame) -> DataFrame:
     )
 
 
-def entry_counts(keys: DataFrame) -> DataFrame:
+def chart_counts(keys: DataFrame) -> DataFrame:
+    """Per run and region the distinct positions and the distinct non-null video ids."""
+    entry = F.struct(F.lit("entry").alias("kind"), F.col("position").cast("string").alias("value"))
+    video = F.struct(F.lit("video").alias("kind"), F.col("video_id").alias("value"))
+    seen = keys.select("run_date", "region_code", F.inline(F.array(entry, video))).where("value is not null")
     return (
-        keys.dropDuplicates(["run_date", "region_code", "position"])
+        seen.dropDuplicates(["run_date", "region_code", "kind", "value"])
         .groupBy("run_date", "region_code")
-        .agg(F.count("*").alias("entries"))
-    )
-
-
-def video_counts(keys: DataFrame) -> DataFrame:
-    return (
-        keys.where(F.col("video_id").isNotNull())
-        .dropDuplicates(["run_date", "region_code", "video_id"])
-        .groupBy("run_date", "region_code")
-        .agg(F.count("*").alias("videos"))
+        .agg(F.count_if(F.col("kind") == "entry").alias("entries"), F.count_if(F.col("kind") == "video").alias("videos"))
     )
 
 
@@ -53,25 +47,19 @@ def _overwrite_to(path: str):
 
 
 def run_counts(keys: DataFrame, result_root: str, checkpoint_root: str) -> None:
-    """Bring both counting queries up to date with every file available now."""
-    for name, counts in (("entries", entry_counts(keys)), ("videos", video_counts(keys))):
-        query = (
-            counts.writeStream.outputMode("complete")
-            .foreachBatch(_overwrite_to(f"{result_root}/{name}"))
-            .option("checkpointLocation", f"{checkpoint_root}/{name}")
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
+    """Bring the counts up to date with every file available now."""
+    query = (
+        chart_counts(keys).writeStream.outputMode("complete")
+        .foreachBatch(_overwrite_to(f"{result_root}/charts"))
+        .option("checkpointLocation", f"{checkpoint_root}/charts")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
 
 
 def read_counts(spark: SparkSession, result_root: str) -> DataFrame:
     """The current counts: entries and distinct videos per run and region."""
-    entries = spark.read.parquet(f"{result_root}/entries")
-    videos = spark.read.parquet(f"{result_root}/videos")
-    joined = entries.join(videos, ["run_date", "region_code"], "left")
-    return joined.select(
-        "run_date", "region_code", "entries", F.coalesce("videos", F.lit(0).cast("bigint")).alias("videos")
-    )
+    return spark.read.parquet(f"{result_root}/charts").select("run_date", "region_code", "entries", "videos")
