@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 
 from trendlake import schemas
 from trendlake.jobs.streams import FILES_PER_WAVE, _replay
+from trendlake.plans.export import write_csv
+from trendlake.sources.envelopes import read_envelopes
+from trendlake.sources.landed import LandedTables
+from trendlake.sources.landing import TableLanding
 from trendlake.plans.store import PARTITION_COLUMN, LakeStore
 from trendlake.streaming import counts as SC
 
@@ -55,3 +59,37 @@ def test_one_query_keeps_both_chart_counts(spark, tmp_path):
     SC.run_counts(SC.chart_keys(stream), str(tmp_path / "out"), str(tmp_path / "state"))
     assert [tuple(r)[1:] for r in SC.read_counts(spark, str(tmp_path / "out")).collect()] == [("AB", 3, 1)]
     assert len(list((tmp_path / "state").iterdir())) == 1
+
+
+def test_later_runs_read_their_own_rows_only(spark, sf001, tmp_path):
+    whole, by_run = TableLanding(LandedTables(spark, sf001)), TableLanding(LandedTables(spark, sf001), str(tmp_path))
+    first, second = whole.run_dates()[:2]
+    for run in (first, second, first):
+        for kind in ("chart_items", "comment_items"):
+            mine, expected = getattr(by_run, kind)(run), getattr(whole, kind)(run)
+            assert mine.schema == expected.schema and mine.count() == expected.count() > 0
+            assert mine.select("file_path", "position").exceptAll(expected.select("file_path", "position")).isEmpty()
+    plan = by_run.chart_items(second)._jdf.queryExecution().toString()
+    assert "PartitionFilters: [isnotnull(run_folder" in plan
+
+
+def test_envelopes_are_listed_by_folder(spark, tmp_path):
+    for name in ("comments_1.json", "comments_2.json", "videos.json"):
+        (tmp_path / name).write_text('{"items": []}')
+    found = read_envelopes(spark, f"{tmp_path}/comments_*.json", "comment")
+    assert sorted(r["file_path"].rsplit("/", 1)[1] for r in found.collect()) == ["comments_1.json", "comments_2.json"]
+    assert "InMemoryFileIndex(1 paths)" in found._jdf.queryExecution().toString()
+
+
+def test_an_export_shuffles_nothing(spark, tmp_path):
+    spark.range(0, 100, 1, 4).write.parquet(str(tmp_path / "table"))
+    sc = spark.sparkContext
+    table = spark.read.parquet(str(tmp_path / "table"))
+    sc.setJobGroup("one-export", "one export")
+    try:
+        write_csv(table, str(tmp_path), "table")
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    tracker = sc.statusTracker()
+    assert sum(len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup("one-export")) == 1
+    assert (tmp_path / "table.csv").read_text().count("\n") == 101

@@ -36,7 +36,7 @@ class TablesWithout(LandedTables):
 
 def run_in_time(job: JobContext, late_files: DataFrame) -> None:
     """Run every date from the files that had landed by its end; a date may lack charts or comments."""
-    landing = TableLanding(TablesWithout(job.tables, late_files))
+    landing = TableLanding(TablesWithout(job.tables, late_files), f"{job.root}/in_time")
     charts, comments = landing.run_dates("chart"), landing.run_dates("comment")
     for d in sorted({*charts, *comments}):
         lake, warehouse = ["regions", "categories"], ["regions", "categories"]
