@@ -2,12 +2,14 @@
 
 from collections import Counter
 
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from trendlake import schemas
 from trendlake.jobs.streams import FILES_PER_WAVE, _replay
+from trendlake.plans import export as EX
 from trendlake.plans.export import write_csv
-from trendlake.sources.envelopes import read_envelopes
+from trendlake.sources.envelopes import EnvelopeLanding, read_envelopes
 from trendlake.sources.landed import LandedTables
 from trendlake.sources.landing import TableLanding
 from trendlake.plans.store import PARTITION_COLUMN, LakeStore
@@ -93,3 +95,10 @@ def test_an_export_shuffles_nothing(spark, tmp_path):
     tracker = sc.statusTracker()
     assert sum(len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup("one-export")) == 1
     assert (tmp_path / "table.csv").read_text().count("\n") == 101
+
+
+def test_each_run_is_kept_in_several_files(spark, tmp_path):
+    paths = F.concat(F.lit("raw/2025-07-0"), (F.col("id") % 2 + 1).cast("string"), F.lit("/AB/videos.json"))
+    items = spark.range(0, 80, 1, 4).select(paths.alias("file_path"), "id")
+    kept = TableLanding(None, str(tmp_path))._split("charts", items)
+    assert set(files_per_partition(kept).values()) == {4} and kept.count() == 80

@@ -70,7 +70,7 @@ def replace_matching(stored: DataFrame, batch: DataFrame, keys: Sequence[Column]
     the keys of the batch meet the stored rows, so Spark can broadcast them
     and leave the stored rows where they are.
     """
-    taken = batch.select(*(k.alias(f"_key{i}") for i, k in enumerate(keys))).distinct()
+    taken = batch.select(*(k.alias(f"_key{i}") for i, k in enumerate(keys)))
     same = F.lit(True)
     for i, key in enumerate(keys):
         same = same & key.eqNullSafe(F.col(f"_key{i}"))

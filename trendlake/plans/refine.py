@@ -105,7 +105,7 @@ def upsert_comments(lake: LakeStore, batch: DataFrame, run_date: str) -> list[st
         return [run_date]
     batch = batch.persist()
     try:
-        batch_ids = batch.select("comment_id").where(F.col("comment_id").isNotNull()).distinct()
+        batch_ids = batch.select("comment_id").where(F.col("comment_id").isNotNull())
         stored = lake.read("comments").select("comment_id", PARTITION_COLUMN)
         # A semi join only ships stored ids that the batch holds (Spark can
         # prefilter the scan with a runtime bloom filter of the batch ids).

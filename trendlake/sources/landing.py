@@ -91,10 +91,14 @@ class TableLanding:
         return cats.where(F.to_date("landed_at") <= F.to_date(F.lit(as_of)))
 
     def _split(self, name: str, items: DataFrame) -> DataFrame:
-        """``items`` stored under the work folder with one partition per run."""
+        """``items`` stored under the work folder with one partition per run.
+
+        Every task writes its own share of each run, so no row is shuffled and
+        a run is later read from several files at once.
+        """
         folder = f"{self.work_dir}/{name}"
         keyed = items.withColumn(RUN_FOLDER, C.run_date_text("file_path"))
-        keyed.hint("rebalance", RUN_FOLDER).write.partitionBy(RUN_FOLDER).parquet(folder)
+        keyed.write.partitionBy(RUN_FOLDER).parquet(folder)
         return items.sparkSession.read.schema(keyed.schema).parquet(folder)
 
     def _run_items(self, name: str, items: DataFrame, run_date: str, file_pattern: str) -> DataFrame:
