@@ -102,3 +102,14 @@ def test_each_run_is_kept_in_several_files(spark, tmp_path):
     items = spark.range(0, 80, 1, 4).select(paths.alias("file_path"), "id")
     kept = TableLanding(None, str(tmp_path))._split("charts", items)
     assert set(files_per_partition(kept).values()) == {4} and kept.count() == 80
+
+
+def test_looking_for_landed_files_stops_at_the_first(spark, tmp_path):
+    for region in ("AB", "CD", "EF"):
+        (tmp_path / "raw" / "2025-07-02" / region).mkdir(parents=True)
+        (tmp_path / "raw" / "2025-07-02" / region / "comments_1.json").write_text('{"items": []}')
+    landing, listed = EnvelopeLanding(spark, str(tmp_path)), []
+    matches = landing._matches
+    landing._matches = lambda pattern: listed.append(pattern) or matches(pattern)
+    assert landing.has("raw/2025-07-02/*/comments_*.json") and not landing.has("raw/2025-07-02/*/videos.json")
+    assert len([x for x in listed if "comments_" in x]) == 1
