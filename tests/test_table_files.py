@@ -97,6 +97,22 @@ def test_an_export_shuffles_nothing(spark, tmp_path):
     assert (tmp_path / "table.csv").read_text().count("\n") == 101
 
 
+def test_many_tasks_write_the_one_file_of_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(EX, "TASK_BYTES", 64)
+    spark.range(0, 40, 1, 4).selectExpr("id", "concat('a \"b\",\n', id) text").write.parquet(str(tmp_path / "a table"))
+
+    def with_task(batches):
+        for batch in batches:
+            yield batch.assign(task=TaskContext.get().partitionId())
+
+    table = spark.read.parquet(str(tmp_path / "a table")).mapInPandas(with_task, "id long, text string, task int")
+    path = write_csv(table, str(tmp_path / "out"), "table")
+    assert [p.name for p in (tmp_path / "out").iterdir() if p.suffix != ".crc"] == ["table.csv"]
+    rows = EX.read_csv(spark, path, table.schema, strict=True).collect()
+    assert sorted((r["id"], r["text"]) for r in rows) == [(i, f'a "b",\n{i}') for i in range(40)]
+    assert len({r["task"] for r in rows}) > 1
+
+
 def test_each_run_is_kept_in_several_files(spark, tmp_path):
     paths = F.concat(F.lit("raw/2025-07-0"), (F.col("id") % 2 + 1).cast("string"), F.lit("/AB/videos.json"))
     items = spark.range(0, 80, 1, 4).select(paths.alias("file_path"), "id")
