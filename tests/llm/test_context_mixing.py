@@ -31,6 +31,21 @@ def test_one_byte_texts_sum_to_one():
     assert np.isfinite(longer).all() and (10.0**longer).sum() < 1 and ended[0] < 0 and whole[0] < 0
 
 
+def test_weights_learn_from_the_errors_along_a_text():
+    code = prefix_code(np.ones(256))
+
+    def odds_of(grams):
+        byte = (grams & np.uint64(255)).astype(int)
+        count = code[1][byte]
+        right = np.where(code[3][spelled(code[0][byte], count)], 20, -20).astype(np.int8)
+        return [-right, -right, right], np.cumsum(count) - count  # only the longest context foresees the text
+
+    # Made-up text: the second one continues the first.
+    data = np.frombuffer(b"what comes next? " * 60, np.uint8)
+    short, whole = -text_scores(np.concatenate([data[:200], data]), np.array([0, 200, 200 + len(data)]), code, odds_of)
+    assert whole - short < short
+
+
 def test_every_context_keeps_its_own_counts():
     rng = np.random.default_rng(2)
     code = prefix_code(np.ones(256))
