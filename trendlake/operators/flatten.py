@@ -114,4 +114,5 @@ def flatten_comments(items: DataFrame, clock: str = DEFAULT_CLOCK) -> DataFrame:
     group.  The region is not kept.
     """
     rows = comment_rows(items, clock)
-    return best_row_per_key(rows, ["ingestion_date_utc", "comment_id"], comment_preference())
+    # The id comes first: it tells rows apart sooner than the date they share, which makes sorting faster.
+    return best_row_per_key(rows, ["comment_id", "ingestion_date_utc"], comment_preference())
